@@ -263,3 +263,16 @@ def cascade_update(spark: SparkSession, source_dir: str) -> DataFrame:
                                 F.count(F.when(F.col("_rekeyed"), 1)).alias("rows_changed"),
                                 F.count(F.lit(1)).alias("rows_total")))
     return _union(frames)
+
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, "
+    f"concat_ws('|', {', '.join(f'coalesce(CAST({k} AS VARCHAR), {chr(39)}{chr(39)})' for k in keys)})"
+    f" AS key_value, count(*) AS row_count FROM {table} GROUP BY {', '.join(keys)} HAVING count(*) > 1"
+    for table, key_sets in SOURCE_KEYS.items() for keys in key_sets)
+
+CHECK_FOREIGN_KEY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}.{fk}' AS child, '{p}.{pk}' AS parent, c.{fk} AS value, count(*) AS row_count "
+    f"FROM {c} c WHERE c.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} q WHERE q.{pk} = c.{fk}"
+    + (" AND q.extracted_on = c.extracted_on" if c == p == "staffs" else "") + f") GROUP BY c.{fk}"
+    for c, fk, p, pk, _ in FOREIGN_KEYS)

@@ -440,3 +440,88 @@ def audit_log(spark: SparkSession, source_dir: str) -> DataFrame:
     logs = frame.where((F.col("kind") == "log")
                        & (F.col("generation") == F.lit(wh.store.generation(LOG_TABLE))))
     return logs.select(F.trim("table_name").alias("table_name"), "load_date", "status").distinct()
+
+
+# --------------------------------------------------------------------------- statements
+# What the loads must produce, stated over the source extracts without any replay: they
+# check the load-by-load jobs above.
+
+DIM_CUSTOMER_SCD1_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extracted_on) AS a,
+                  row_number() OVER (PARTITION BY customer_id ORDER BY extracted_on DESC) AS z
+           FROM customers)
+SELECT f.customer_id, f.first_name, f.last_name, l.phone, l.email, l.street, l.city, l.state,
+       l.zip_code
+FROM r f JOIN r l ON l.customer_id = f.customer_id AND l.z = 1 WHERE f.a = 1
+"""
+
+DIM_STORE_SCD1_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY extracted_on) AS a,
+                  row_number() OVER (PARTITION BY store_id ORDER BY extracted_on DESC) AS z
+           FROM stores)
+SELECT f.store_id, f.store_name, l.phone, l.email, l.street, l.city, l.state, l.zip_code
+FROM r f JOIN r l ON l.store_id = f.store_id AND l.z = 1 WHERE f.a = 1
+"""
+
+DIM_GIFT_SCD0_SQL = """
+SELECT id, gift_code, amount, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY extracted_on) AS a FROM gift_cards)
+WHERE a = 1
+"""
+
+_STAFF_SCD3_TAIL = """
+, seq AS (SELECT *, lag(phone) OVER w AS prev_phone, row_number() OVER w AS rn FROM s
+          WINDOW w AS (PARTITION BY staff_id ORDER BY extracted_on)),
+chg AS (SELECT *, row_number() OVER (PARTITION BY staff_id ORDER BY extracted_on DESC) AS r2
+        FROM seq WHERE rn = 1 OR phone IS DISTINCT FROM prev_phone)
+SELECT f.staff_id, f.first_name, f.last_name, f.email, f.active, f.store_id, f.manager_id,
+       f.mf AS manager_first_name, f.ml AS manager_last_name,
+       CASE WHEN c.rn = 1 THEN NULL ELSE c.prev_phone END AS original_phone,
+       c.extracted_on AS effective_date, c.phone AS current_phone
+FROM seq f JOIN chg c ON c.staff_id = f.staff_id AND c.r2 = 1
+WHERE f.rn = 1
+"""
+
+DIM_STAFF_SCD3_SQL = """
+WITH s AS (SELECT st.*, m.first_name AS mf, m.last_name AS ml FROM staffs st
+           LEFT JOIN staffs m ON m.staff_id = st.manager_id AND m.extracted_on = st.extracted_on)
+""" + _STAFF_SCD3_TAIL
+
+DIM_STAFF_SCD3_LEGACY_SQL = """
+WITH d AS (SELECT DISTINCT extracted_on AS d FROM staffs),
+f0 AS (SELECT staff_id, min(extracted_on) AS f FROM staffs GROUP BY staff_id),
+present AS (SELECT st.*, m.first_name AS mf, m.last_name AS ml FROM staffs st
+            LEFT JOIN staffs m ON m.staff_id = st.manager_id AND m.extracted_on = st.extracted_on),
+s AS (SELECT f0.staff_id, d.d AS extracted_on, p.first_name, p.last_name, p.email, p.active,
+             p.store_id, p.manager_id, p.mf, p.ml, p.phone
+      FROM f0 JOIN d ON d.d >= f0.f
+      LEFT JOIN present p ON p.staff_id = f0.staff_id AND p.extracted_on = d.d)
+""" + _STAFF_SCD3_TAIL
+
+_PRODUCT_VERSIONS = """
+WITH ld AS (SELECT d, CAST(row_number() OVER (ORDER BY d) AS BIGINT) AS k
+            FROM (SELECT DISTINCT extracted_on AS d FROM products)),
+src AS (SELECT p.product_id, p.product_name, p.brand_id, b.brand_name, p.category_id,
+               c.category_name, p.model_year, p.list_price, ld.k, ld.d
+        FROM products p JOIN brands b USING (brand_id) JOIN categories c USING (category_id)
+        JOIN ld ON ld.d = p.extracted_on),
+m AS (SELECT *, lag(k) OVER w AS pk, lag(list_price) OVER w AS pp, row_number() OVER w AS rn
+      FROM src WINDOW w AS (PARTITION BY product_id ORDER BY k)),
+f AS (SELECT *, CASE WHEN rn = 1 OR pk <> k - 1 OR list_price IS DISTINCT FROM pp THEN 1 ELSE 0
+                END AS brk,
+             CASE WHEN rn > 1 AND pk <> k - 1 THEN 1 ELSE 0 END AS gap FROM m),
+v AS (SELECT *, sum(brk) OVER (PARTITION BY product_id ORDER BY k) AS vid,
+             sum(gap) OVER (PARTITION BY product_id ORDER BY k) AS island FROM f),
+e AS (SELECT product_id, vid, max(k) AS k1 FROM v GROUP BY ALL),
+mk AS (SELECT max(k) AS km FROM ld),
+s AS (SELECT v.*, e.k1 FROM v JOIN e USING (product_id, vid) WHERE v.brk = 1 {keep})
+SELECT CAST(row_number() OVER (ORDER BY s.k, s.product_id) AS BIGINT) AS product_code,
+       s.product_id AS product_src_id, s.product_name, s.brand_id, s.brand_name, s.category_id,
+       s.category_name, s.model_year, s.list_price, s.d AS start_date,
+       CASE WHEN s.k1 < mk.km THEN (SELECT d FROM ld WHERE ld.k = s.k1 + 1) END AS finish_date,
+       s.k1 = mk.km AS current_flag
+FROM s, mk
+"""
+
+DIM_PRODUCT_SCD2_SQL = _PRODUCT_VERSIONS.replace("{keep}", "")
+DIM_PRODUCT_SCD2_LEGACY_SQL = _PRODUCT_VERSIONS.replace("{keep}", "AND v.island = 0")

@@ -525,3 +525,49 @@ md AS (SELECT type, median(dev) AS mad FROM d GROUP BY type)
 SELECT id, customer_id, type, date, cost, median_cost, mad
 FROM d JOIN md USING (type) WHERE mad > 0 AND dev > 5 * mad
 """
+
+
+# --------------------------------------------------------------------------- baskets
+
+def product_pair_affinity(spark: SparkSession, source_dir: str, min_orders: int = 10) -> DataFrame:
+    """Product pairs bought in the same order at least ``min_orders`` times: support count,
+    confidence and lift.
+
+    A pair can reach ``min_orders`` only if both products do, so baskets are first cut to
+    products on at least ``min_orders`` orders (an exact pruning). Pairs are then formed by
+    an equi-join of the baskets on ``order_id``; both sides come from the same exchange.
+    """
+    lines = report_lines(_src(spark, source_dir))
+    baskets = lines.select("order_id", "product_id").distinct()
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    frequent = per_product.where(F.col("n") >= min_orders)
+    kept = baskets.join(sized_broadcast(frequent.select("product_id")), "product_id",
+                        "left_semi").repartition("order_id")
+    a = kept.select("order_id", F.col("product_id").alias("product_a"))
+    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+             .where(F.col("orders_together") >= min_orders))
+    total = baskets.agg(F.countDistinct("order_id")).first()[0]
+    na = frequent.select(F.col("product_id").alias("product_a"), F.col("n").alias("na"))
+    nb = frequent.select(F.col("product_id").alias("product_b"), F.col("n").alias("nb"))
+    out = pairs.join(sized_broadcast(na), "product_a").join(sized_broadcast(nb), "product_b")
+    together = F.col("orders_together").cast("double")
+    return out.select("product_a", "product_b", "orders_together",
+                      (together / F.col("na")).alias("confidence"),
+                      (together * F.lit(float(total)) / (F.col("na") * F.col("nb")).cast("double"))
+                      .alias("lift"))
+
+
+PRODUCT_PAIR_AFFINITY_SQL = SALES_BASE_SQL + """
+, b AS (SELECT DISTINCT order_id, product_id FROM ol),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+t AS (SELECT count(DISTINCT order_id) AS total FROM b),
+p AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
+      GROUP BY ALL HAVING count(*) >= 10)
+SELECT p.product_a, p.product_b, p.orders_together,
+       p.orders_together / na.n AS confidence,
+       p.orders_together * t.total / (na.n * nb.n) AS lift
+FROM p JOIN n na ON na.product_id = p.product_a JOIN n nb ON nb.product_id = p.product_b, t
+"""
