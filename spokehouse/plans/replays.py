@@ -17,8 +17,8 @@ from spokehouse.functions import money
 from spokehouse.operators.joins import sized_broadcast
 from spokehouse.operators.staging import high_water_mark
 from spokehouse.plans.sales import distinct_lines, report_lines
-from spokehouse.plans.warehouse import (DIMENSIONS, EVENT_DATE_COLUMN, EXTRACT_TABLES,
-                                        FACTS, WAREHOUSE_TABLES, WHOLE_TABLES, LoadOptions,
+from spokehouse.plans.warehouse import (EVENT_DATE_COLUMN, EXTRACT_TABLES, STAGED_SOURCES,
+                                        WAREHOUSE_TABLES, WHOLE_TABLES, LoadOptions,
                                         RetailWarehouse, StopLoad, staged_name)
 from spokehouse.schemas import EVENT_ID_COLUMN
 from spokehouse.session import new_run_folder
@@ -103,8 +103,8 @@ def high_water_mark_after(spark: SparkSession, source_dir: str) -> DataFrame:
 def staging_update(spark: SparkSession, source_dir: str) -> DataFrame:
     """One whole staging run at 2019-05-01 after the loads through 2018-09-01: rows each
     staged table gained, and its size after the run."""
-    wh = load_all(open_warehouse(spark, source_dir, "staging-update", loaders=[]),
-                  LOAD_DATES[:5])
+    wh = load_all(open_warehouse(spark, source_dir, "staging-update", loaders=[],
+                                 staged_sources=STAGED_SOURCES), LOAD_DATES[:5])
     wh.refresh(dt.date(2019, 5, 1))
     run = wh.store.last_run().run
     frames = []

@@ -36,6 +36,8 @@ FACTS = ["fact_order_transactional", "fact_service_transactional",
          "fact_customer_gift_card_factless", "fact_product_daily",
          "fact_staff_sale_accumulative"]
 LOADERS = [STAGING] + DIMENSIONS + ["dim_service_type"] + FACTS
+# Loaders of one phase do not read each other's output; a phase runs after the one before.
+PHASES = [{STAGING}, set(DIMENSIONS) | {"dim_service_type"}, set(FACTS)]
 WAREHOUSE_TABLES = DIMENSIONS + FACTS
 
 # What each loader reads from staging.
@@ -173,23 +175,37 @@ class RetailWarehouse:
         return report
 
     def _run(self, run: Run, opening: list[dict]) -> dict[str, str]:
+        """Run the loaders of ``run`` not finished yet, phase by phase.
+
+        Within a phase (staging; dimensions; facts) the loaders are independent and run
+        concurrently. A phase's start rows are committed before its work, together with the
+        previous phase's outputs and finish rows, so every commit is one journal write.
+        """
         report = {}
-        todo = [x for x in self.loaders() if x not in run.done]
         for name in self.loaders():
             if name in run.done:
                 report[name] = "already loaded"
-        pending = list(opening)
         resumed = bool(run.done) or not opening
-        for i, name in enumerate(todo):
-            pending.append(self.store.log_entry(run, name, STARTED, self._stamp(name, run)))
-            if pending:
-                self.store.commit(pending)
-            entries = getattr(self, f"_load_{name}")(run)
-            if self.stop_after == name:
-                raise StopLoad(name)
-            entries.append(self.store.log_entry(run, name, FINISHED, self._stamp(name, run)))
-            pending = entries
-            report[name] = "resumed" if resumed else "loaded"
+        pending = list(opening)
+        for phase in PHASES:
+            todo = [x for x in self.loaders() if x in phase and x not in run.done]
+            if not todo:
+                continue
+            pending += [self.store.log_entry(run, n, STARTED, self._stamp(n, run)) for n in todo]
+            self.store.commit(pending)
+
+            def load(name: str) -> list[dict]:
+                entries = getattr(self, f"_load_{name}")(run)
+                return entries + [self.store.log_entry(run, name, FINISHED,
+                                                       self._stamp(name, run))]
+
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                results = list(pool.map(load, todo))
+            if self.stop_after in todo:
+                raise StopLoad(self.stop_after)
+            pending = [e for r in results for e in r]
+            for name in todo:
+                report[name] = "resumed" if resumed else "loaded"
         pending.append({"kind": "run_end", "run": run.run, "load_date": run.load_date})
         self.store.commit(pending)
         return report

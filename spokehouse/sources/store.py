@@ -18,6 +18,7 @@ Old generations are kept (they are the tables' history); nothing is ever deleted
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from dataclasses import dataclass, field
 
@@ -72,6 +73,7 @@ class TableStore:
         # Every generation a table was pointed at, in commit order: (table, run, generation).
         self.history: list[tuple[str, int | None, str]] = []
         self.seq = 0
+        self._lock = threading.Lock()
         self._load_journal()
 
     # ------------------------------------------------------------------ journal
@@ -124,6 +126,10 @@ class TableStore:
         """Append journal entries in one write, then apply them to the in-memory state."""
         if not entries:
             return
+        with self._lock:
+            self._commit(entries)
+
+    def _commit(self, entries: list[dict]) -> None:
         rows = []
         for entry in entries:
             self.seq += 1
