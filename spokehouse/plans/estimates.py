@@ -56,15 +56,17 @@ def sampled_sales_estimate(spark: SparkSession, source_dir: str, rate: float = S
     """Net sales per store and year estimated from a 10% random sample of order lines.
 
     Every line is kept with probability ``rate``, independently, so each (store, year)
-    stratum is sampled at that rate. Within a stratum the estimate is post-stratified by
-    product: each product's sampled mean net is scaled by its line count, which removes
-    most of the spread between cheap and expensive products.
+    stratum is sampled at that rate. Line values are heavy-tailed, so within a stratum the
+    estimate is post-stratified by value band (powers of two of price x quantity): each
+    band's sampled mean net is scaled by the band's line count. Within a band values differ
+    by at most a factor of two, which keeps the estimate's spread small.
     """
     lines = report_lines(Source(spark, source_dir)).where(F.col("discount").isNotNull())
+    band = F.floor(F.log2(F.col("list_price") * F.col("quantity") + F.lit(1))).cast("int")
     keyed = lines.select("store_id", F.year("order_date").cast("int").alias("year"),
-                         "product_id", F.col("net").cast("double").alias("net"),
+                         band.alias("band"), F.col("net").cast("double").alias("net"),
                          (F.rand(seed) < rate).alias("_in"))
-    cells = keyed.groupBy("store_id", "year", "product_id").agg(
+    cells = keyed.groupBy("store_id", "year", "band").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_in"), 1)).alias("s"),
         F.sum(F.when(F.col("_in"), F.col("net"))).alias("sn"))
     strata = cells.groupBy("store_id", "year").agg(
