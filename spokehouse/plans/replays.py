@@ -356,7 +356,7 @@ def fact_staff_accumulative(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_staff_accumulative_legacy(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lifetime staff totals with the reference's rate formula."""
+    """Lifetime staff totals with the original loader's rate formula."""
     return _fact(spark, source_dir, "fact_staff_sale_accumulative", legacy_staff_rate=True)
 
 

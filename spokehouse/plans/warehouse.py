@@ -6,8 +6,8 @@ it together with its audit "finished" row (see ``sources.store``). A load that s
 midway is resumed by rerunning the same load date: loaders that finished in the stopped run
 are kept, the others run again, and appends keyed by the run replace their earlier attempt.
 
-Reference behaviours that look like defects are corrected by default; ``LoadOptions``
-switches each one back for comparison.
+Behaviours of the original loader that look like defects are corrected by default;
+``LoadOptions`` switches each one back (the "legacy" forms) for comparison.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ CUSTOMER_CONTACT = ["phone", "email", "street", "city", "state", "zip_code"]
 
 @dataclass
 class LoadOptions:
-    """Switches for the reference's behaviours; the defaults are the corrected ones."""
+    """Switches for the original loader's behaviours; the defaults are the corrected ones."""
 
     min_date: dt.date = MIN_DATE
     # The card-use fact binds columns by position: card as customer, customer as card.

@@ -99,7 +99,7 @@ def test_forecast_beats_zero_forecast_on_held_out_weeks(spark):
               .agg(F.sum("quantity").cast("double").alias("units")))
     j = fc.join(actual, ["store_id", "product_id", "date"], "full_outer").fillna(
         0.0, ["forecast_units", "units"])
-    # Daily demand per pair is sparse, so the mean forecast is judged by squared error.
+    # Daily demand per pair is sparse, so the mean forecast is scored by squared error.
     errs = j.agg(F.sum((F.col("forecast_units") - F.col("units")) ** 2).alias("model"),
                  F.sum(F.col("units") ** 2).alias("zero")).first()
     assert errs.model < errs.zero
