@@ -10,32 +10,48 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.session import scratch_root
 
-def connected_components(memberships: DataFrame, node: str, token: str,
-                         max_rounds: int = 100) -> DataFrame:
+
+def connected_components(memberships: DataFrame, node: str, token: str) -> DataFrame:
     """(node, component): nodes sharing a token are linked, transitively; a component is
     named by its smallest node.
 
     ``memberships`` holds (node, token) rows; a node without tokens may appear with a NULL
-    token and forms its own component. Each round spreads the smallest label through the
-    tokens (an aggregate per token, then per node) until no label changes.
+    token and forms its own component. Each token links its nodes to the smallest of them, so
+    the links are no more than the rows.
     """
-    links = memberships.where(F.col(token).isNotNull()).select(node, token).distinct()
-    labels = memberships.select(node).distinct().withColumn("component", F.col(node))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        per_token = links.join(labels, node).groupBy(token).agg(
-            F.min("component").alias("_t"))
-        reached = links.join(per_token, token).groupBy(node).agg(F.min("_t").alias("_n"))
-        updated = labels.join(reached, node, "left").select(
-            node, F.least(F.col("component"), F.coalesce(F.col("_n"), F.col("component")))
-            .alias("component"), (F.col("_n") < F.col("component")).alias("_moved"))
-        updated = updated.checkpoint()
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    return labels
+    held = memberships.where(F.col(token).isNotNull()).select(node, token)
+    first = held.groupBy(token).agg(F.min(node).alias("_first"))
+    links = held.join(first, token).select(F.col(node).alias("a"), F.col("_first").alias("b"))
+    roots = link_components(links)
+    return (memberships.select(node).distinct().join(roots, F.col(node) == F.col("_node"), "left")
+            .select(node, F.coalesce("_root", node).alias("component")))
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """(_node, _root) for every node ``a`` or ``b`` of a link: the smallest node it is connected
+    with. Nodes without links to others are left out.
+
+    Alternates two steps until nothing changes: each node's larger neighbours, then its smaller
+    ones, are linked to the smallest neighbour. The rounds grow with the logarithm of the
+    longest chain. The minimum per node is an aggregate, so no node's links meet in one task.
+    """
+    scratch_root(links.sparkSession)
+    state = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    state, before = state.checkpoint(), None
+    while True:
+        both = state.unionByName(state.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(
+            F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("l"))
+        state = small.select("l.a", "l.b").where("a <> b").distinct().checkpoint()
+        now = state.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
+            return state.select(F.col("a").alias("_node"), F.col("b").alias("_root"))
+        before = now
 
 
 def chain_walk(nodes: DataFrame, node: str, parent: str) -> DataFrame:

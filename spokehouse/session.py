@@ -36,10 +36,12 @@ def scratch_root(spark: SparkSession) -> str:
     session without the setting gets a fresh temporary folder, which is then also used as
     the checkpoint folder for ``DataFrame.checkpoint``.
     """
+    existing = spark.sparkContext.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not existing:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    existing = spark.sparkContext.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
     master = spark.sparkContext.master
@@ -51,7 +53,4 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the scratch root for one run of a job."""
-    root = scratch_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
