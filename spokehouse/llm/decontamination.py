@@ -108,8 +108,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: int = 10) -> Da
     # Only documents with hits are split into words again, after the join.
     pairs = spark.read.parquet(f"{folder}/aligned").join(items, "item_id").join(docs.select("doc_id", "text"), "doc_id")
     pairs = pairs.withColumn("words", word_hashes(F.col("text"))).drop("text")
-    same = F.transform("item", lambda word, at: F.coalesce(
-        (at + F.col("doc_word") >= 0) & (F.get("words", F.greatest(at + F.col("doc_word"), F.lit(0))) == word), F.lit(False)))
+    # With two uses of the words, Spark computes them once per row and not in each comparison.
+    inside = lambda at: (at >= 0) & (at < F.size("words"))
+    same = F.transform("item", lambda word, at: F.when(
+        inside(at + F.col("doc_word")), F.get("words", at + F.col("doc_word")) == word).otherwise(False))
     pairs = pairs.withColumn("same", same).withColumn("score", overlap_score(F.col("same")))
     needed = F.least(F.lit(min_score), F.ceil(F.size("item") * 0.7))
     found = pairs.where(F.col("score") >= needed).select(
