@@ -80,17 +80,16 @@ def rare_keys(docs: DataFrame, sketch: np.ndarray, width: int, percent: int) ->
 
 
 def ordered_sets(docs: DataFrame, sketch: np.ndarray, width: int) -> DataFrame:
-    """(doc_id, n, items): the whole set of each document in the global order."""
+    """(doc_id, items): the whole set of each document in the global order."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = document_sets(part, width)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([in_order(s, sketch).tobytes() for s in sets], pa.binary())],
-                    names=["doc_id", "n", "items"])
+                    [part["doc_id"].cast(pa.int64()), pa.array([in_order(s, sketch).tobytes() for s in sets], pa.binary())],
+                    names=["doc_id", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, items binary")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, items binary")
 
 
 class Trie:
@@ -135,6 +134,25 @@ class Trie:
         return found
 
 
+def possible_pairs(pairs: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
+    """The pairs (hub, doc) that share as many keys as similar sets of their sizes must.
+
+    Similar sets of n and m shingles share p(n + m) / (100 + p) of them. All but the keys of a set
+    are pn / 100 - 1 shingles, so the rest of the overlap lies among the keys of the set whose keys
+    begin later in the global order, and those are keys of the other set, too.
+    """
+    def side(name: str, size: str, keys: str) -> DataFrame:
+        return keyed.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(size), F.col("keys").alias(keys))
+
+    both = pairs.join(side("doc", "n", "k"), "doc").join(side("hub", "m", "l"), "hub")
+    overlap = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
+    needed = overlap - F.ceil(F.greatest("n", "m") * percent / 100) + 1
+    merged = F.size("k") - F.size(F.array_distinct("k"))  # keys that became equal when shortened
+    shared = F.size(F.array_intersect("k", "l")) + merged
+    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    return both.where(alike).where(shared >= needed).select("hub", "doc").distinct()
+
+
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs (hub, doc) whose sets are similar enough, as links (a, b)."""
     def match(hub: int, items: bytes, trie: Trie) -> list[tuple[int, int]]:
@@ -156,10 +174,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in links], pa.int64()),
                                               pa.array([b for _, b in links], pa.int64())], names=["a", "b"])
 
-    docs = sets.select(F.col("doc_id").alias("doc"), F.col("n").alias("_n"), "items")
-    hubs = sets.select(F.col("doc_id").alias("hub"), F.col("n").alias("_m"), F.col("items").alias("hub_items"))
-    alike = (F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * percent)
-    return pairs.join(docs, "doc").join(hubs, "hub").where(alike).select(
+    docs = sets.select(F.col("doc_id").alias("doc"), "items")
+    hubs = sets.select(F.col("doc_id").alias("hub"), F.col("items").alias("hub_items"))
+    return pairs.join(docs, "doc").join(hubs, "hub").select(
         "hub", "doc", "items", "hub_items").mapInArrow(run, "a long, b long")
 
 
@@ -183,11 +200,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = 75) -> D
     keyed = spark.read.parquet(f"{folder}/keys")
     keys = keyed.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("doc").alias("l"), F.max("doc").alias("h")).where("l < h").select("key")
-    keys.join(shared, "key").distinct().write.parquet(f"{folder}/members-0")
+    keys.join(shared, "key").write.parquet(f"{folder}/members-0")
     members = spark.read.parquet(f"{folder}/members-0")
-    involved = docs.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    ordered_sets(involved, sketch, width).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
 
     links, turn, last = None, 0, False
     while not last:
@@ -199,20 +213,27 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = 75) -> D
             parted = named.groupBy("key").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l < h")
             named.join(parted.select("key"), "key").write.parquet(f"{folder}/members-{turn}")
             members = spark.read.parquet(f"{folder}/members-{turn}")
-            by_root = members.groupBy("key", "root").agg(F.count("*").alias("n"))
-            per_key = by_root.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("same"))
-            rows, open_pairs = per_key.agg(F.sum("n"), F.sum((F.col("n") * F.col("n") - F.col("same")) / 2)).first()
+            by_root = members.groupBy("key", "root").agg(F.count("*").alias("c"))
+            per_key = by_root.groupBy("key").agg(F.sum("c").alias("c"), F.sum(F.col("c") * F.col("c")).alias("same"))
+            rows, open_pairs = per_key.agg(F.sum("c"), F.sum((F.col("c") * F.col("c") - F.col("same")) / 2)).first()
             if not rows:
                 break
             last = open_pairs <= PAIRS_PER_MEMBER * max(rows, 100_000)
         if last:
             other = members.select("key", F.col("doc").alias("hub"), F.col("root").alias("_r"))
-            pairs = members.join(other, "key").where("hub < doc AND root <> _r").select("hub", "doc").distinct()
+            met = members.join(other, "key").where("hub < doc AND root <> _r")
         else:
             order = F.struct(F.xxhash64("doc", F.lit(turn)).alias("h"), "doc")
             hubs = members.groupBy("key").agg(F.min(order)["doc"].alias("hub"))
-            met = members.join(hubs, "key").where("doc <> hub").select("key", "hub", "doc")
-            pairs, members = met.select("hub", "doc").distinct(), met.select("key", "doc")
+            met = members.join(hubs, "key").where("doc <> hub")
+            members = met.select("key", "doc")
+        possible_pairs(met.select("hub", "doc").distinct(), keyed, percent).write.parquet(f"{folder}/pairs-{turn}")
+        pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
+        ids = pairs.select(F.explode(F.array("hub", "doc")).alias("doc_id")).distinct()
+        ids.write.parquet(f"{folder}/ids-{turn}")
+        involved = docs.join(spark.read.parquet(f"{folder}/ids-{turn}"), "doc_id", "left_semi")
+        ordered_sets(involved, sketch, width).write.parquet(f"{folder}/sets-{turn}")
+        sets = spark.read.parquet(f"{folder}/sets-{turn}")
         similar_pairs(pairs, sets, percent).write.parquet(f"{folder}/links/turn={turn}")
         links = spark.read.parquet(f"{folder}/links").select("a", "b")
         turn += 1
