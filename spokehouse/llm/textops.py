@@ -146,10 +146,15 @@ def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class HashIndex:
-    """Numbers 64-bit hashes in the order in which they are added; an open-addressed table."""
+    """Numbers 64-bit hashes in the order in which they are added; an open-addressed table that
+    doubles when it is half full."""
 
     def __init__(self, bits: int):
-        self.bits, self.size = bits, 0
+        self.size = 0
+        self._clear(bits)
+
+    def _clear(self, bits: int) -> None:
+        self.bits = bits
         self.keys = np.zeros(1 << bits, np.uint64)
         self.numbers = np.full(1 << bits, -1, np.int32)
 
@@ -166,10 +171,17 @@ class HashIndex:
         return found
 
     def add(self, hashes: np.ndarray) -> None:
-        """Number new, distinct hashes; the table must keep some free slots."""
+        """Number new, distinct hashes."""
         numbers = np.arange(self.size, self.size + len(hashes), dtype=np.int32)
-        slots = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
         self.size += len(hashes)
+        if 2 * self.size > len(self.keys):
+            held = self.numbers >= 0
+            hashes, numbers = np.append(self.keys[held], hashes), np.append(self.numbers[held], numbers)
+            self._clear(max(self.bits + 1, (2 * self.size).bit_length()))
+        self._place(hashes, numbers)
+
+    def _place(self, hashes: np.ndarray, numbers: np.ndarray) -> None:
+        slots = (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
         while len(hashes):
             free = self.numbers[slots] < 0
             self.numbers[slots[free]] = numbers[free]

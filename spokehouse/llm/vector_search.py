@@ -158,8 +158,10 @@ def _top_of_size(rows: DataFrame, folder: str, size: int, k: int) -> DataFrame:
     blocks = once.mapInArrow(block, "queries binary, vectors binary")
     blocks.write.parquet(f"{folder}/blocks-{size}")
     blocks = spark.read.parquet(f"{folder}/blocks-{size}")
-    numbers = Window.orderBy("queries")  # a few rows, each a block of queries
-    blocks = blocks.withColumn("block", F.row_number().over(numbers) - 1)
+    # One window numbers the blocks by a short key; the vectors themselves don't pass through it.
+    key = F.xxhash64("queries").alias("_key")
+    numbers = blocks.select(key).withColumn("block", F.row_number().over(Window.orderBy("_key")) - 1)
+    blocks = blocks.withColumn("_key", key).join(numbers, "_key").drop("_key")
 
     scan_cells(spark.read.parquet(f"{folder}/cells-{size}"), blocks, low, step, keep).write.parquet(f"{folder}/found-{size}")
     found = spark.read.parquet(f"{folder}/found-{size}")
