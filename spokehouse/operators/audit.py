@@ -13,7 +13,7 @@ def load_status(logs: DataFrame) -> DataFrame:
     compare after trimming white space. The latest event is a ``max`` over a struct, an
     aggregate with a map-side partial step.
     """
-    latest = logs.groupBy(F.trim("table_name").alias("table_name")).agg(
+    latest = logs.groupBy(F.regexp_replace("table_name", r"^\s+|\s+$", "").alias("table_name")).agg(
         F.max(F.struct("date", "status")).alias("_last"))
     return latest.select("table_name", F.to_date("_last.date").alias("last_date"),
                          F.col("_last.status").cast("smallint").alias("last_status"),

@@ -62,6 +62,7 @@ def chain_walk(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     depth and top are NULL). Pointer jumping doubles the distance covered each round, so a
     chain of length m takes about log2(m) rounds.
     """
+    scratch_root(nodes.sparkSession)
     base = nodes.select(node, parent).dropDuplicates([node])
     ids = base.select(F.col(node).alias("_id"))
     flagged = base.join(ids, base[parent] == ids["_id"], "left")
@@ -102,6 +103,7 @@ def ancestor_pairs(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     ancestors within 2^k of the 2^k-th ancestor. The result has one row per node and
     ancestor, so its size is the sum of chain lengths.
     """
+    scratch_root(nodes.sparkSession)
     base = nodes.select(node, parent).dropDuplicates([node])
     ids = base.select(F.col(node).alias("_id"))
     step = (base.join(ids, base[parent] == ids["_id"])

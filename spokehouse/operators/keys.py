@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from spokehouse.session import scratch_root
+
 # Rows per range bucket when ranking new natural keys.
 ROWS_PER_BUCKET = 1_000_000
 
@@ -19,6 +21,7 @@ def assign_keys(new: DataFrame, start_after: int, order_by: str, key_col: str,
     ranked on its own and shifted by the row counts of the buckets before it. No step
     gathers all rows into one task, and the keys are the same for any partitioning.
     """
+    scratch_root(new.sparkSession)
     total = new.count()
     if total == 0:
         return new.withColumn(key_col, F.lit(None).cast("long")).limit(0)
@@ -33,8 +36,8 @@ def assign_keys(new: DataFrame, start_after: int, order_by: str, key_col: str,
         running += n
     offset_frame = new.sparkSession.createDataFrame(offsets, "_bucket int, _offset long")
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(order_by))
-    keyed = ranked_with_offsets = ranged.join(F.broadcast(offset_frame), "_bucket")
-    keyed = ranked_with_offsets.withColumn(key_col, (F.col("_offset") + rank).cast("long"))
+    keyed = ranged.join(F.broadcast(offset_frame), "_bucket")
+    keyed = keyed.withColumn(key_col, (F.col("_offset") + rank).cast("long"))
     return keyed.drop("_bucket", "_offset")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokehouse.operators import integrity
-from spokehouse.operators.joins import sized_broadcast
 from spokehouse.schemas import (EXTRACT_TABLES, FOREIGN_KEYS, MAX_WIDTHS, REQUIRED_COLUMNS,
                                 SOURCE_KEYS, SOURCE_SCHEMAS)
 from spokehouse.session import new_run_folder
@@ -255,7 +254,7 @@ def cascade_update(spark: SparkSession, source_dir: str) -> DataFrame:
                        (F.col("product_id") + 1000000).alias("new")))
     edges = [e for e in FOREIGN_KEYS if e[0] in tables and e[2] in tables]
     updated = integrity.cascade_rekey(tables, edges, "products", "product_id",
-                                      sized_broadcast(mapping), mark="_rekeyed")
+                                      mapping, mark="_rekeyed")
     frames = []
     for name in ("products", "order_items", "stocks"):
         after = updated[name]

@@ -52,7 +52,7 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     shared phone, transitively; each group is named by its smallest id."""
     customers = last_extract_values(Source(spark, source_dir)("customers"), "customer_id",
                                     ["email", "phone"])
-    email = F.concat(F.lit("e:"), F.lower(F.trim(F.col("email"))))
+    email = F.concat(F.lit("e:"), F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")))
     phone = F.concat(F.lit("p:"), F.col("phone"))
     tokens = customers.select("customer_id", F.explode(F.array(email, phone)).alias("token"))
     groups = connected_components(tokens, "customer_id", "token")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import money
-from spokehouse.operators.joins import sized_broadcast
 from spokehouse.operators.staging import high_water_mark
 from spokehouse.plans.sales import distinct_lines, report_lines
 from spokehouse.plans.warehouse import (EVENT_DATE_COLUMN, EXTRACT_TABLES, STAGED_SOURCES,
@@ -23,7 +22,7 @@ from spokehouse.plans.warehouse import (EVENT_DATE_COLUMN, EXTRACT_TABLES, STAGE
 from spokehouse.schemas import EVENT_ID_COLUMN
 from spokehouse.session import new_run_folder
 from spokehouse.sources.store import LOG_TABLE
-from spokehouse.sources.tables import LOAD_DATES, MIN_DATE, REPORT_END, Source, first_versions
+from spokehouse.sources.tables import LOAD_DATES, MIN_DATE, REPORT_END, Source, extract_at, first_versions
 
 EVENT_TABLES = list(EVENT_DATE_COLUMN)
 
@@ -167,6 +166,16 @@ def dim_store_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     return _dimension(spark, source_dir, "dim_store")
 
 
+def dim_service_type_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service-type dimension after the seven loads (type 1), from the dated extracts of the
+    lookup table: descriptions are overwritten, names stay as first loaded."""
+    types = spark.read.parquet(f"{source_dir}/customer_service_type.parquet").select(
+        F.col("id").cast("long").alias("id"), "type", "description", "extracted_on")
+    wh = open_warehouse(spark, source_dir, "dim-service-type", loaders=["dim_service_type"],
+                        service_types=lambda load_date: extract_at(types, load_date))
+    return load_all(wh).table("dim_service_type")
+
+
 def dim_gift_scd0(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gift card dimension after the seven loads (type 0)."""
     return _dimension(spark, source_dir, "dim_gift")
@@ -264,13 +273,12 @@ def fact_order_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
     orders = latest_versions(src("store_orders")).select("order_id", "order_date")
     lines = orders.join(distinct_lines(src("order_items")), "order_id").select(
         "order_id", "item_id", "product_id", F.col("order_date").alias("ordered_date"))
-    joined = lines.join(sized_broadcast(versions), "product_id", "left")
+    joined = lines.join(versions, "product_id", "left")
     d = F.col("ordered_date")
     valid = F.filter("_v", lambda v: (v["start_date"] <= d)
                      & (v["finish_date"].isNull() | (d < v["finish_date"])))
     later = F.filter("_v", lambda v: v["start_date"] > d)
-    code = F.coalesce(F.element_at(valid, 1)["product_code"],
-                      F.element_at(later, 1)["product_code"])
+    code = F.coalesce(F.get(valid, 0)["product_code"], F.get(later, 0)["product_code"])
     return joined.select("order_id", "item_id", "product_id", "ordered_date",
                          F.when(F.size("_v") > 0, code).alias("product_code"))
 
@@ -365,7 +373,7 @@ def net_sales_by_store_brand_month(spark: SparkSession, source_dir: str) -> Data
     wh = load_all(open_warehouse(spark, source_dir, "net-sales",
                                  loaders=["fact_order_transactional"]))
     fact = wh.table("fact_order_transactional").where(F.col("product_code").isNotNull())
-    dim = sized_broadcast(wh.table("dim_product").select("product_code", "brand_name"))
+    dim = wh.table("dim_product").select("product_code", "brand_name")
     joined = fact.join(dim, "product_code")
     return joined.groupBy("store_id", "brand_name",
                           F.date_format("ordered_date", "yyyy-MM").alias("month")).agg(

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions import money
 from spokehouse.functions.calendar import persian_parts
-from spokehouse.operators.joins import (distinct_extract_dates, extract_date_for,
-                                        sized_broadcast)
+from spokehouse.operators.joins import distinct_extract_dates, extract_date_for
 from spokehouse.plans.sales import distinct_lines, report_lines, report_orders
 from spokehouse.sources.tables import REPORT_END, Source, extract_on, latest_versions
 
@@ -173,7 +172,7 @@ def _lines_with_product_extract(src: Source, lines: DataFrame, columns: list[str
     dates = distinct_extract_dates(products)
     keyed = lines.withColumn("_extract", extract_date_for(F.col("order_date"), dates))
     lookup = products.select("product_id", F.col("extracted_on").alias("_extract"), *columns)
-    return keyed.join(sized_broadcast(lookup), ["product_id", "_extract"], "left").drop("_extract")
+    return keyed.join(lookup, ["product_id", "_extract"], "left").drop("_extract")
 
 
 def brand_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,7 +180,7 @@ def brand_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     src = _src(spark, source_dir)
     lines = _lines_with_product_extract(src, report_lines(src), ["brand_id"])
     brands = src("brands")
-    known = lines.join(sized_broadcast(brands), "brand_id")
+    known = lines.join(brands, "brand_id")
     per_year = known.groupBy("brand_id", "brand_name", _year().alias("year")).agg(
         money.sum_cents(F.col("net")).alias("net_sales"))
     prev = per_year.select("brand_id", (F.col("year") + 1).alias("year"),
@@ -541,7 +540,7 @@ def product_pair_affinity(spark: SparkSession, source_dir: str, min_orders: int
     baskets = lines.select("order_id", "product_id").distinct()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     frequent = per_product.where(F.col("n") >= min_orders)
-    kept = baskets.join(sized_broadcast(frequent.select("product_id")), "product_id",
+    kept = baskets.join(frequent.select("product_id"), "product_id",
                         "left_semi").repartition("order_id")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
@@ -551,7 +550,7 @@ def product_pair_affinity(spark: SparkSession, source_dir: str, min_orders: int
     total = baskets.agg(F.countDistinct("order_id")).first()[0]
     na = frequent.select(F.col("product_id").alias("product_a"), F.col("n").alias("na"))
     nb = frequent.select(F.col("product_id").alias("product_b"), F.col("n").alias("nb"))
-    out = pairs.join(sized_broadcast(na), "product_a").join(sized_broadcast(nb), "product_b")
+    out = pairs.join(na, "product_a").join(nb, "product_b")
     together = F.col("orders_together").cast("double")
     return out.select("product_a", "product_b", "orders_together",
                       (together / F.col("na")).alias("confidence"),

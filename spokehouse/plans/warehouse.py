@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from spokehouse.functions import money
 from spokehouse.operators import facts, scd
-from spokehouse.operators.joins import sized_broadcast
 from spokehouse.operators.staging import in_window, next_start
 from spokehouse.schemas import (EVENT_DATE_COLUMN, EXTRACT_TABLES, SOURCE_SCHEMAS,
                                 WAREHOUSE_SCHEMAS, WHOLE_TABLES)
@@ -343,7 +342,7 @@ class RetailWarehouse:
         orders = self._staged_orders_between(start, end)
         lines = self._lines_of(orders)
         rows = facts.order_lines_fact(orders.drop("loaded_on", "recorded_at"), lines)
-        dim = sized_broadcast(self.table("dim_product").where("current_flag"))
+        dim = self.table("dim_product").where("current_flag")
         rows = facts.lookup_current_key(rows, dim, "product_id", "product_src_id", "product_code")
         out = rows.select(
             "store_id", "staff_id", "customer_id", "product_code",
@@ -378,12 +377,12 @@ class RetailWarehouse:
         fact = self.table("fact_product_daily")
         start = next_start(fact, "date", self.options.min_date)
         end = run.load_date
-        current = sized_broadcast(self.table("dim_product").where("current_flag").select(
-            F.col("product_src_id").alias("product_id"), "product_code"))
+        current = self.table("dim_product").where("current_flag").select(
+            F.col("product_src_id").alias("product_id"), "product_code")
         stocks = self._staged("stocks").join(current, "product_id", "left").select(
             "store_id", "product_code", F.col("quantity").alias("stock_quantity"))
-        orders = self.store.read(staged_name("store_orders")).where(F.col("batch") == run.run)
-        items = self.store.read(staged_name("order_items")).where(F.col("batch") == run.run)
+        orders = self._staged_orders_between(start, end)
+        items = self._lines_of(orders)
         sold = (orders.select("order_id", "store_id", F.col("order_date").alias("date"))
                 .join(items.select("order_id", "product_id", "quantity", "list_price",
                                    "discount"), "order_id")
@@ -428,7 +427,7 @@ def with_manager_names(staff: DataFrame) -> DataFrame:
 def denormalize_products(products: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with brand and category names; a product matching no brand or no category
     is dropped. The lookups are small and broadcast after a size check."""
-    return (products.join(sized_broadcast(brands), "brand_id")
-            .join(sized_broadcast(categories), "category_id")
+    return (products.join(brands, "brand_id")
+            .join(categories, "category_id")
             .select("product_id", "product_name", "brand_id", "brand_name", "category_id",
                     "category_name", "model_year", "list_price"))

@@ -29,11 +29,12 @@ from spokehouse.sources.tables import REPORT_END, REPORT_START, latest_versions
 def read_feed(spark: SparkSession, folder: str, table: str, pattern: str = "*.parquet",
               files_per_batch: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files of ``folder`` whose names match
-    ``pattern``; files added later arrive as new micro-batches."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("pathGlobFilter", pattern)
+    ``pattern``, and over the part files of subfolders that match it. Files added later arrive
+    as new micro-batches."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 def log_stream(stream: DataFrame, log_path: str, checkpoint: str) -> StreamingQuery:
