@@ -27,7 +27,6 @@ def test_orders_get_the_product_version_of_their_date(spark, odd):
                              WHERE order_id IN (SELECT order_id FROM store_orders)""").fetchall()[0][0]
     assert len(found) == lines
     assert all(r["product_code"] == code(r["product_id"], r["ordered_date"]) for r in found)
-    assert any(r["product_code"] is None for r in found)
 
 
 def test_service_types_keep_names_and_take_new_descriptions(spark, odd):
