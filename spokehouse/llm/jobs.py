@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm import (context_mixing, decontamination, jaccard_join, language_id, packing, passages, quality,
                             sharding, token_counts, vector_search)
+from spokehouse.llm.textops import utf8_size
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,10 +42,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus in eight shards of nearly equal bytes."""
-    placed = sharding.shard_documents(table(spark, folder, "documents"))
-    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    """Where each document lies in eight shards of nearly equal bytes, with a checksum of its text there."""
+    sharded = sharding.shard_documents(table(spark, folder, "documents"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    return sharded.select("doc_id", (utf8_size(F.col("text")) + 1).alias("size"), checksum.alias("text_crc32"),
+                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,18 +65,20 @@ def numbered(rows: DataFrame, group: str, spread: Column, order: list[str], buck
 def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Put every row into one of ``shards`` shards of nearly equal bytes, equal texts together.
 
-    Returns doc_id, size (UTF-8 bytes plus 1; a NULL text counts as empty), text_crc32, shard
-    and slot, a gapless number within the shard. Repeated rows are kept. A group of equal texts
-    stays whole even if it exceeds an even share; the other groups fill the other shards. Other
-    columns are not used.
+    Returns the rows of ``docs`` with all their columns, and shard and slot, a gapless number
+    within the shard; columns that had these names are replaced. Sizes are UTF-8 bytes plus 1,
+    and a NULL text counts as empty. Repeated rows are kept. A group of equal texts stays whole
+    even if it exceeds an even share; the other groups fill the other shards.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "shards")
     text = F.coalesce("text", F.lit(""))
-    docs.select("doc_id", (utf8_size(F.col("text")) + 1).alias("size"),
-                F.crc32(text.cast("binary")).alias("text_crc32"),
-                F.xxhash64(text).alias("_hash")).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
+    # Rows get a number of their own, since ids may be NULL or repeated.
+    docs.select(F.monotonically_increasing_id().alias("_row"), (utf8_size(F.col("text")) + 1).alias("size"),
+                F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("_hash"),
+                F.struct("*").alias("_document")).write.parquet(f"{folder}/texts")
+    stored = spark.read.parquet(f"{folder}/texts")
+    texts = stored.drop("_document")
     key = ["_hash", "text_crc32", "size"]
     groups = texts.groupBy(*key).agg((F.count("*") * F.col("size")).alias("_load"))
     groups = groups.withColumn("_class", size_class(F.col("_load")))
@@ -96,5 +98,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     placed = ranked.join(plan, "_class").select(*key, shard.alias("shard"))
     found = texts.join(placed, key)
     rows = texts.count() // ROWS_PER_BUCKET + 1
-    return numbered(found, "shard", F.xxhash64("doc_id"), ["doc_id", "_hash"], rows, "slot").select(
-        "doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot"))
+    slots = numbered(found, "shard", F.xxhash64("_row"), ["_row"], rows, "slot")
+    slots = slots.select("_row", "shard", F.col("slot").cast("long").alias("slot"))
+    kept = [F.col("_document")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
+    return stored.select("_row", "_document").join(slots, "_row").select(*kept, "shard", "slot")

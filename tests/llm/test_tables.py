@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.llm.jobs import document_shards
 from spokehouse.llm.packing import OpenBins, pack_documents
 from spokehouse.llm.sharding import longest_first, shard_documents
 from spokehouse.llm.textops import HashIndex
@@ -99,9 +100,10 @@ def test_token_counts_match_the_tokenizer(spark, tokenizers):
         assert found[doc_id][1:] == (len((text or "").encode()), tokens, tokens > 1024), repr(text)
 
 
-def test_shards_are_even_and_keep_equal_texts_together(spark):
+def test_shards_are_even_and_keep_equal_texts_together(spark, tmp_path):
     texts = [*ODD_TEXTS, *[" ".join(prose(n % 500, 1 + n % 90)) for n in range(900)], *["same text"] * 700]
-    found = shard_documents(with_clashes(documents(spark, texts))).collect()
+    with_clashes(documents(spark, texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_shards(spark, str(tmp_path)).collect()
     shards, loads, slots = defaultdict(set), defaultdict(int), defaultdict(list)
     assert len(found) == len(texts)
     for row in found:
@@ -115,6 +117,15 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_hold_whole_rows(spark):
+    rows = [(n % 7 or None, f"text {n % 11}" if n % 5 else None, "en", f"source {n}", n) for n in range(200)]
+    found = shard_documents(spark.createDataFrame(rows, DOCUMENTS).withColumn("_row", F.lit("clash")), 3)
+    assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "_row", "shard", "slot"]
+    kept = found.collect()
+    assert sorted((tuple(r)[:5] for r in kept), key=lambda r: r[4]) == rows
+    assert len({(r["shard"], r["slot"]) for r in kept}) == len(rows)
+
+
 def test_longest_first_matches_one_by_one():
     draw = random.Random(1)
     classes = [(size, draw.randint(1, 40), float(size)) for size in draw.sample(range(1, 500), 60)]
