@@ -32,8 +32,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The corpus packed into sequences of 4096 tokens."""
-    return packing.pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+    """Where the corpus lies in packed sequences of 4096 tokens, with checksums of the tokens."""
+    return packing.piece_places(packing.pack_documents(table(spark, folder, "documents"), tokenizer("word_bpe_49k.json")))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

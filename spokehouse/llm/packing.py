@@ -21,9 +21,13 @@ from spokehouse.session import new_run_folder
 
 # How word-level tokenizers split a text before they merge.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+PIECES = "doc_id long, piece int, start long, length long, ids binary"
+SEQUENCES = ("sequence_id long, tokens array<int>, "
+             "pieces array<struct<doc_id: long, piece: int, start: long, length: long, offset: long>>")
 PLACES = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 
+ROWS_AT_ONCE = 512
+
 
 class OpenBins:
     """Best-fit packing with a bounded number of open bins.
@@ -109,39 +113,40 @@ def word_encoder(tokenizer_path: str) -> Callable[[pa.Array], tuple[np.ndarray,
     return encode
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int,
-                     with_ids: bool = True) -> DataFrame:
-    """One row per piece of a document: its place in the document, length, checksum and ids.
+def tokenized_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
+    """One row per piece of a document: its place in the document, length and ids.
 
     A document is its token ids and then ``end_id``. Only documents longer than ``capacity``
     are cut, into pieces of that length; the last piece may be shorter. A NULL text is empty.
+    Ids take two bytes each where all fit, and four otherwise.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end, width = word_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes(), 4 * capacity
+        encode = word_encoder(tokenizer_path)
         for batch in batches:
             for part in slices(batch, "text"):
                 rows = []
                 ids, bounds = encode(part["text"])
-                raw, bounds = ids.tobytes(), (4 * bounds).tolist()
+                kind = np.dtype("<u2" if max(ids.max(initial=0), end_id) < 1 << 16 else "<u4")
+                size, end = kind.itemsize, np.array([end_id], kind).tobytes()
+                raw, bounds = ids.astype(kind).tobytes(), (size * bounds).tolist()
                 for doc_id, low, high in zip(part["doc_id"].to_pylist(), bounds, bounds[1:]):
                     ids = raw[low:high] + end
-                    for piece, at in enumerate(range(0, len(ids), width)):
-                        cut = ids[at:at + width]
-                        rows.append((doc_id, piece, at // 4, len(cut) // 4, zlib.crc32(cut),
-                                     cut if with_ids else None))
+                    for piece, at in enumerate(range(0, len(ids), size * capacity)):
+                        cut = ids[at:at + size * capacity]
+                        rows.append((doc_id, piece, at // size, len(cut) // size, cut))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), _PIECE_TYPES)], names=_PIECE_NAMES)
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
-_PIECE_NAMES = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-_PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+_PIECE_NAMES = ["doc_id", "piece", "start", "length", "ids"]
+_PIECE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 4096,
                 pieces_per_task: int = 20_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with (doc_id, piece, start, length, ids_crc32).
+    """Pack rows of (doc_id, piece, start, length, ids) into sequences, one row for each.
 
     Rows are dealt at random to tasks of about ``pieces_per_task`` rows, and each task packs its
     share online with ``open_bins`` open bins, largest pieces first. Each task may leave a few
@@ -153,51 +158,83 @@ def pack_pieces(pieces: DataFrame, capacity: int, open_bins: int = 4096,
     pieces.write.parquet(folder)
     stored = spark.read.parquet(folder)
     tasks = max(1, round(stored.count() / pieces_per_task))
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         bins, number = OpenBins(capacity, open_bins), TaskContext.get().partitionId() << 40
-        out: list[tuple] = []
-
-        def close(items: list) -> None:
-            nonlocal number
-            out.extend((*row, number, offset) for row, offset in items)
-            number += 1
+        full: list[list] = []
 
         def flush() -> pa.RecordBatch:
-            made = pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out), _PLACE_TYPES)], names=[*names, "sequence_id", "offset"])
-            out.clear()
+            nonlocal number
+            made = sequence_rows(full, number)
+            number += len(full)
+            full.clear()
             return made
 
         for batch in batches:
-            for row in zip(*(batch[name].to_pylist() for name in names)):
-                closed = bins.add(row, row[3])
-                if closed:
-                    close(closed)
-            if out:
-                yield flush()
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                for row in zip(*(batch[name].slice(at, ROWS_AT_ONCE).to_pylist() for name in _PIECE_NAMES)):
+                    closed = bins.add(row, row[3])
+                    if closed:
+                        full.append(closed)
+                if full:
+                    yield flush()
         for items, _ in bins.rest():
-            close(items)
-        if out:
+            full.append(items)
+            if len(full) == ROWS_AT_ONCE:
+                yield flush()
+        if full:
             yield flush()
 
-    dealt = stored.select(*names).repartition(tasks, F.xxhash64("doc_id", "piece"))
-    return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(run, PLACES)
+    dealt = stored.select(*_PIECE_NAMES).repartition(tasks, F.xxhash64("doc_id", "piece"))
+    return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(run, SEQUENCES)
+
 
+def sequence_rows(bins: list[list], number: int) -> pa.RecordBatch:
+    """The filled bins as rows of ``SEQUENCES``, numbered from ``number``."""
+    placed = [(*row[:4], offset) for items in bins for row, offset in items]
+    tokens = [np.frombuffer(row[4], "<u2" if len(row[4]) == 2 * row[3] else "<u4").astype(np.int32)
+              for items in bins for row, _ in items]
+    sizes = [sum(row[3] for row, _ in items) for items in bins]
+    fields = [pa.array(c, t) for c, t in zip(zip(*placed), _PLACE_TYPES)]
+    pieces = pa.StructArray.from_arrays(fields, ["doc_id", "piece", "start", "length", "offset"])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(range(number, number + len(bins)), pa.int64()),
+         pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), np.concatenate(tokens)),
+         pa.ListArray.from_arrays(np.cumsum([0, *map(len, bins)], dtype=np.int32), pieces)],
+        names=["sequence_id", "tokens", "pieces"])
+
+
+_PLACE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+
+
+def piece_places(sequences: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in packed sequences, with a checksum of the tokens
+    that stand there."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens, pieces = batch["tokens"], batch["pieces"]
+            doc_id, piece, start, length, offset = pieces.flatten().flatten()
+            counts = np.diff(pieces.offsets.to_numpy())
+            lows = np.repeat(tokens.offsets.to_numpy()[:-1], counts) + offset.to_numpy()
+            raw = tokens.values.to_numpy().astype("<u4", copy=False)
+            sums = [zlib.crc32(raw[a:b]) for a, b in zip(lows.tolist(), (lows + length.to_numpy()).tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [doc_id, piece, start, length, pa.array(sums, pa.int64()),
+                 pa.array(np.repeat(batch["sequence_id"].to_numpy(), counts)), offset],
+                names=["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"])
 
-_PLACE_TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+    return sequences.select("sequence_id", "tokens", "pieces").mapInArrow(run, PLACES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096,
                    end_id: int = 1) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences.
+    """The documents as packed training sequences of at most ``capacity`` tokens.
 
-    Every row of ``docs`` is packed: a NULL or empty text is a piece of one token, repeated
-    rows are packed as often as they occur, and an empty table gives an empty result. Other
-    columns are not used.
+    Returns sequence_id, tokens, and pieces: which part of which document begins at which offset
+    of the sequence. Every row of ``docs`` is packed: a NULL or empty text is a piece of one
+    token, repeated rows are packed as often as they occur, and an empty table gives an empty
+    result. Other columns are not used.
     """
-    pieces = tokenized_pieces(docs, tokenizer_path, capacity, end_id, with_ids=False).drop("ids")
-    return pack_pieces(pieces, capacity)
+    return pack_pieces(tokenized_pieces(docs, tokenizer_path, capacity, end_id), capacity)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.llm.jobs import document_shards
-from spokehouse.llm.packing import OpenBins, pack_documents
+from spokehouse.llm.packing import OpenBins, pack_documents, piece_places
 from spokehouse.llm.sharding import longest_first, shard_documents
 from spokehouse.llm.textops import HashIndex
 from spokehouse.llm.token_counts import count_tokens
@@ -65,7 +65,13 @@ def test_packed_sequences_hold_every_token_once(spark, tokenizers):
     texts = [*ODD_TEXTS, *[" ".join(prose(n, 20 * n)) for n in range(60)], " ".join(prose(1, 9000))]
     plain = Tokenizer.from_file(path)
     ids = {n: plain.encode(t or "", add_special_tokens=False).ids + [1] for n, t in enumerate(texts, 1)}
-    placed = pack_documents(with_clashes(documents(spark, texts)), path).collect()
+    packed = pack_documents(with_clashes(documents(spark, texts)), path).cache()
+    for row in packed.collect():
+        for piece in row["pieces"]:
+            own = row["tokens"][piece["offset"]:piece["offset"] + piece["length"]]
+            assert own == ids[piece["doc_id"]][piece["start"]:piece["start"] + piece["length"]]
+        assert sum(piece["length"] for piece in row["pieces"]) == len(row["tokens"]) <= 4096
+    placed = piece_places(packed).collect()
     sequences, pieces = defaultdict(list), defaultdict(list)
     for row in placed:
         cut = ids[row["doc_id"]][row["start"]:row["start"] + row["length"]]
