@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import (context_mixing, decontamination, jaccard_join, language_id, packing, passages, quality,
-                            sharding, token_counts, vector_search)
+from spokehouse.llm import (context_mixing, decontamination, fill_in_middle, jaccard_join, language_id, packing, passages,
+                            quality, sharding, token_counts, vector_search)
 from spokehouse.llm.textops import utf8_size
 
 
@@ -72,3 +72,13 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a model of six sevenths of the corpus."""
     return context_mixing.score_texts(table(spark, folder, "documents"))
+
+
+def gap_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with checksums of the result and of
+    the text that can be restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
