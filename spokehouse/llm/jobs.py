@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm import (context_mixing, decontamination, fill_in_middle, jaccard_join, language_id, packing, passages,
-                            quality, sharding, token_counts, vector_search)
+from spokehouse.llm import (context_mixing, decontamination, disclosure, fill_in_middle, jaccard_join, language_id,
+                            packing, passages, quality, ranked_search, sharding, token_counts, vector_search)
 from spokehouse.llm.textops import utf8_size
 
 
@@ -82,3 +82,23 @@ def gap_filling_texts(spark: SparkSession, folder: str) -> DataFrame:
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
                        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document and the terms that reveal it: counts, places and a checksum of the places."""
+    found = disclosure.find_personal_data(table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = listed(F.filter("spans", lambda s: s["kind"] != "term"))
+    return found.select("doc_id", *map(count, disclosure.KINDS), F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

@@ -78,9 +78,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions at which words begin and end; a text's end also ends its last word."""
-    inside = ~_GAP[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = _GAP) -> tuple[np.ndarray, np.ndarray]:
+    """Byte positions at which words begin and end; a text's end also ends its last word. ``gap``
+    tells for each byte whether it lies between words."""
+    inside = ~gap[data]
     before = np.empty_like(inside)
     before[1:] = inside[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
@@ -90,7 +91,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
 
 
-def hash_words(texts: pa.Array, fold_case: bool = True
+def hash_words(texts: pa.Array, fold_case: bool = True, gap: np.ndarray = _GAP
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words of a column in order; ``bounds`` such that text i has the words
     ``bounds[i]:bounds[i + 1]``; and the words' byte positions (start, end) in the column."""
@@ -99,7 +100,7 @@ def hash_words(texts: pa.Array, fold_case: bool = True
     if not len(data):
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none
-    starts, ends = word_spans(data, offsets)
+    starts, ends = word_spans(data, offsets, gap)
     hashes = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):  # whole words at a time, to keep temporary arrays small
