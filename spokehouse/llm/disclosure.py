@@ -37,6 +37,8 @@ SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})(?:\.|$)){4}$"
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 TERM = r"[\p{L}\p{N}]+"
+# A word, or personal data as one piece, so that its words are not taken for terms.
+PIECE = "|".join([*PATTERNS.values(), TERM])
 BESIDE = 6  # words on either side of an entity that may give it away
 GROUP = 128
 
@@ -187,7 +189,7 @@ def find_personal_data(docs: DataFrame, min_texts: int = 3, bits_left: float = 0
 
     ``spans`` is an array of (kind, start, end) in characters, the end exclusive, by kind (email, ip, card,
     phone, term), then place. Terms are reported wherever they occur in a text with the entity that they
-    reveal, but for places inside personal data. ``text_key`` is a hash of the text. NULL texts count as empty and have
+    reveal, outside of what looks like personal data. ``text_key`` is a hash of the text. NULL texts count as empty and have
     no spans. Rows that share an id or a text are searched one by one. Other columns are not used.
     """
     spark = docs.sparkSession
@@ -198,11 +200,10 @@ def find_personal_data(docs: DataFrame, min_texts: int = 3, bits_left: float = 0
     terms = spark.read.parquet(f"{folder}/terms")
 
     texts = docs.select("text", F.xxhash64("text").alias("text_key")).join(terms, "text_key").dropDuplicates(["text_key"])
-    words = locate(texts.withColumn("words", matches(F.col("text"), TERM)), {"words": TERM})
+    words = locate(texts.withColumn("words", matches(F.col("text"), PIECE)), {"words": PIECE})
     hidden = words.select("text_key", F.filter("words", lambda s: F.array_contains("terms", F.lower(s["value"]))).alias("words"))
     with_data = found.where(F.size("spans") > 0).join(hidden, "text_key", "left")
-    apart = F.filter("words", lambda w: ~F.exists("spans", lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
-    extra = F.transform(apart, lambda w: F.struct(F.lit("term").alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
+    extra = F.transform("words", lambda w: F.struct(F.lit("term").alias("kind"), w["start"].alias("start"), w["end"].alias("end")))
     both = F.when(F.col("words").isNull(), F.col("spans")).otherwise(F.concat("spans", extra))
     return with_data.select("doc_id", "text_key", both.alias("spans")).unionByName(
         found.where(F.size("spans") == 0).select("doc_id", "text_key", "spans"))

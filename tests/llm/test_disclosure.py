@@ -37,14 +37,20 @@ def test_spans_match_plain_patterns(spark):
     pieces = ["a", "b.c", "@", "@x.de", ".", "_", "-", " ", "+", "+1 ", "(", ")", "12", "255.", "1.2.3.4", "4111 1111 1111 1111",
               "5500-0000-0000-0004", "4465758382889437", "+1 (555) 010-9999", "me@mail.example.com", "é", "\U0001f6b2", "\n", "0", "7"]
     mixed = ["".join(draw.choice(pieces) for _ in range(draw.randrange(1, 40))) for _ in range(1500)]
-    long = ["1" * 100_000, "a" * 100_000, "1 " * 30_000, "me@mail.example.com " * 3000, "+1 " + "(" * 50_000, "1." * 50_000]
-    texts = [*ODD_TEXTS, *mixed, *long, "000.0001.0255.9", "256.1.1.1", "a@b.c_d@e.f", "a@b.c@d.e.f"]
+    texts = [*ODD_TEXTS, *mixed, "me@mail.example.com " * 3000, "000.0001.0255.9", "256.1.1.1", "a@b.c_d@e.f", "a@b.c@d.e.f"]
     found = {r["doc_id"]: r["spans"] for r in find_personal_data(with_clashes(documents(spark, texts))).collect()}
     assert len(found) == len(texts)
     for doc_id, text in enumerate(texts, 1):
         assert [tuple(s) for s in found[doc_id] if s["kind"] != "term"] == plain_spans(text), text[:300]
 
 
+def test_very_long_runs(spark):
+    """Texts on which the plain patterns take time that grows with the square of the length."""
+    texts = ["1" * 100_000, "a" * 100_000, "1 " * 30_000, "+1 " + "(" * 50_000, "a" * 100_000 + "@mail.example.com", "1." * 50_000]
+    found = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in find_personal_data(documents(spark, texts)).collect()}
+    assert found == {1: [], 2: [], 3: [], 4: [], 5: [("email", 0, 100_017)], 6: [("ip", at, at + 7) for at in range(0, 100_000, 8)]}
+
+
 def test_terms_that_reveal_a_number_are_found_and_replaced(spark):
     def text(seed: int, middle: str) -> str:
         return " ".join(prose(seed, 40)) + f" {middle} " + " ".join(prose(seed + 50, 40))
