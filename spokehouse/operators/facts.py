@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import money
 
+ROWS_PER_TASK = 500_000
+
 
 def lookup_current_key(fact: DataFrame, dim: DataFrame, on: str, natural: str,
                        surrogate: str, flag: str = "current_flag") -> DataFrame:
@@ -41,16 +44,31 @@ def event_fact(events: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return events.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
-def day_spine(levels: DataFrame, start: dt.date, end: dt.date, day_col: str = "date") -> DataFrame:
-    """Every row of ``levels`` once for each day of ``[start, end)``.
+def month_spine(levels: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Every row of ``levels`` once for each month of ``[start, end)``, with the month's first day in ``_month``."""
+    months = F.sequence(F.lit(start.replace(day=1)), F.lit(end - dt.timedelta(days=1)), F.expr("INTERVAL 1 MONTH"))
+    return levels.withColumn("_month", F.explode(months))
+
+
+def spread_days(months: DataFrame, rows: int, start: dt.date, end: dt.date, day_col: str) -> DataFrame:
+    """Each row of a month spine once for each of the month's days in ``[start, end)``.
 
-    The days are generated per row with ``explode(sequence(...))``, a narrow step, so the
-    spine is never shuffled. An empty window gives no rows.
+    A few rows become very many, so they are first dealt to as many tasks as the result needs at
+    ``ROWS_PER_TASK``, month by month. ``rows`` is the number of level rows.
     """
+    tasks = math.ceil(rows * (end - start).days / ROWS_PER_TASK)
+    if tasks > 1:
+        plain = [name for name, kind in months.dtypes if name != "_month" and not kind.startswith("map")]
+        months = months.repartitionByRange(tasks, "_month", F.xxhash64(*plain))
+    days = F.sequence(F.greatest("_month", F.lit(start)), F.least(F.last_day("_month"), F.lit(end - dt.timedelta(days=1))))
+    return months.withColumn(day_col, F.explode(days)).drop("_month")
+
+
+def day_spine(levels: DataFrame, start: dt.date, end: dt.date, day_col: str = "date") -> DataFrame:
+    """Every row of ``levels`` once for each day of ``[start, end)``; no rows if there are no days."""
     if start >= end:
         return levels.withColumn(day_col, F.lit(None).cast("date")).limit(0)
-    days = F.sequence(F.lit(start), F.lit(end - dt.timedelta(days=1)))
-    return levels.withColumn(day_col, F.explode(days))
+    return spread_days(month_spine(levels, start, end), levels.count(), start, end, day_col)
 
 
 def periodic_snapshot(levels: DataFrame, flows: DataFrame, keys: list[str], start: dt.date,
@@ -59,17 +77,20 @@ def periodic_snapshot(levels: DataFrame, flows: DataFrame, keys: list[str], star
     """One row per level row and day of ``[start, end)`` with that day's flow measures.
 
     ``flows`` are per-line rows with ``keys`` and ``day_col``; ``measures`` aggregate them
-    per key and day; ``zeros`` fill days without flows. Daily totals are gathered into one
-    map per key (bounded by the window's days) and joined to the level rows before the
-    days are generated, so only level rows and daily totals are shuffled.
+    per key and day; ``zeros`` fill days without flows. The daily totals of a key and month are
+    gathered into one map and joined to the level rows before the days are made, so only level
+    rows and daily totals are shuffled.
     """
+    if start >= end:
+        return levels.select("*", F.lit(None).cast("date").alias(day_col), *[z.alias(n) for n, z in zeros.items()]).limit(0)
     in_window = (F.col(day_col) >= F.lit(start)) & (F.col(day_col) < F.lit(end))
     daily = flows.where(in_window).groupBy(*keys, day_col).agg(
         *[m.alias(name) for name, m in measures.items()])
-    per_key = daily.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
+    month = F.trunc(day_col, "month").alias("_month")
+    by_month = daily.groupBy(*keys, month).agg(F.map_from_entries(F.collect_list(
         F.struct(day_col, F.struct(*measures.keys())))).alias("_by_day"))
-    joined = levels.join(per_key, keys, "left")
-    spine = day_spine(joined, start, end, day_col)
+    joined = month_spine(levels, start, end).join(by_month, [*keys, "_month"], "left")
+    spine = spread_days(joined, levels.count(), start, end, day_col)
     hit = F.element_at(F.col("_by_day"), F.col(day_col))
     cols = [F.coalesce(hit[name], zeros[name]).alias(name) for name in measures]
     return spine.select(*[c for c in levels.columns], day_col, *cols)

@@ -3,12 +3,15 @@ cascading delete and key change along foreign keys."""
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokehouse.session import new_run_folder
+
 
 def key_text(columns: list[str]) -> Column:
     """Key values joined by '|': integers in decimal, dates as yyyy-MM-dd, NULL as ''."""
@@ -58,6 +61,33 @@ def violation_reasons(required: list[str], widths: dict[str, int]) -> Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def number_bounds(dtype: T.DataType) -> tuple[int | Decimal, int | Decimal]:
+    """The smallest and the largest number of a whole-number or decimal type."""
+    if isinstance(dtype, T.DecimalType):
+        high = Decimal(10 ** dtype.precision - 1).scaleb(-dtype.scale)
+        return -high, high
+    bits = {"tinyint": 8, "smallint": 16, "int": 32, "bigint": 64}[dtype.simpleString()]
+    return -(1 << bits - 1), (1 << bits - 1) - 1
+
+
+def number_problem(text: Column, dtype: T.DataType) -> Column:
+    """Why a number written as text does not fit its type: 'too_small', 'too_large' or 'not_a_number';
+    NULL if it fits or is NULL. The bounds themselves fit."""
+    low, high = (F.lit(str(bound)).cast("decimal(38,10)") for bound in number_bounds(dtype))
+    exact, rough = text.try_cast("decimal(38,10)"), text.try_cast("double")  # rough: more than 28 whole digits
+    return (F.when(text.isNull(), None).when(rough.isNull() | F.isnan(rough), "not_a_number")
+            .when(F.coalesce(exact < low, rough < 0), "too_small")
+            .when(F.coalesce(exact > high, rough > 0), "too_large"))
+
+
+def misfits(types: T.StructType) -> Column:
+    """The numbers of a text row that don't fit their types, as an array of (column_name, value, problem)."""
+    found = [F.when(number_problem(F.col(f.name), f.dataType).isNotNull(), F.struct(
+        F.lit(f.name).alias("column_name"), F.col(f.name).alias("value"),
+        number_problem(F.col(f.name), f.dataType).alias("problem"))) for f in types.fields]
+    return F.filter(F.array(*found), lambda m: m.isNotNull())
+
+
 def conform(df: DataFrame, schema: T.StructType, defaults: dict[str, object]) -> DataFrame:
     """Cast to the declared types; a column the input omits takes its default. An explicit
     NULL in a present column stays NULL."""
@@ -75,27 +105,34 @@ def cascade_delete(tables: dict[str, DataFrame], keys: dict[str, list[str]],
                    doomed: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Rows removed by deleting ``doomed`` (key rows of ``table``) with its descendants.
 
-    Removal follows the cascading edges (child, fk, parent, pk, True) to a fixed point.
-    Returns the removed rows per table and the surviving rows that still refer to a removed
-    row along a non-cascading edge; any such row rejects the delete.
+    Removal follows the cascading edges (child, fk, parent, pk, True). Each turn looks only at rows that
+    the turn before removed for the first time, so it ends when keys form a loop, too. Returns the removed
+    rows per table and the surviving rows that still refer to a removed row along a non-cascading
+    edge; any such row rejects the delete.
     """
-    removed = {t: None for t in tables}
-    removed[table] = tables[table].join(doomed, keys[table], "left_semi")
-    frontier = [table]
+    spark = doomed.sparkSession
+    folder = new_run_folder(spark, "cascade")
+    turn, first = 0, tables[table].join(doomed, keys[table], "left_semi").dropDuplicates()
+    removed, frontier = {}, {table: first}
     while frontier:
-        parent = frontier.pop(0)
-        for child, fk, par, pk, cascade in edges:
-            if par != parent or not cascade:
-                continue
-            gone = removed[parent].select(F.col(pk).alias(fk)).distinct()
-            hit = tables[child].join(gone, fk, "left_semi")
-            removed[child] = hit if removed[child] is None else removed[child].unionByName(hit)
-            frontier.append(child)
-    removed = {t: (r.dropDuplicates() if r is not None else tables[t].limit(0))
-               for t, r in removed.items()}
+        fresh = {}
+        for name, rows in frontier.items():
+            new = rows.dropDuplicates() if name not in removed else rows.dropDuplicates().subtract(removed[name])
+            new.write.parquet(f"{folder}/{turn}/{name}")
+            new = spark.read.parquet(f"{folder}/{turn}/{name}")
+            if not new.isEmpty():
+                fresh[name] = new
+                removed[name] = new if name not in removed else removed[name].unionByName(new)
+        frontier, turn = {}, turn + 1
+        for child, fk, parent, pk, cascade in edges:
+            if cascade and parent in fresh:
+                hit = tables[child].join(fresh[parent].select(F.col(pk).alias(fk)).distinct(), fk, "left_semi").select(
+                    tables[child].columns)
+                frontier[child] = hit if child not in frontier else frontier[child].unionByName(hit)
+    removed = {name: removed.get(name, rows.limit(0)) for name, rows in tables.items()}
     blockers = []
     for child, fk, parent, pk, cascade in edges:
-        if cascade or removed[parent] is None:
+        if cascade:
             continue
         gone_rows = removed[child].select(*[F.col(k).alias(f"_g_{k}") for k in keys[child]])
         same_row = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_g_{k}"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.keys import assign_keys, max_key
+from spokehouse.session import written
 
 
 def _present(alias: str, key: str) -> Column:
@@ -42,16 +43,6 @@ def scd1(dim: DataFrame, src: DataFrame, key: str, overwrite: list[str]) -> Data
     return joined.select(cols)
 
 
-def scd1_changes(dim: DataFrame, merged: DataFrame, key: str) -> DataFrame:
-    """Count keys inserted and rows whose stored values changed between two versions."""
-    before = dim.select(key, F.struct(*[c for c in dim.columns if c != key]).alias("_b"))
-    after = merged.select(key, F.struct(*[c for c in dim.columns if c != key]).alias("_a"))
-    j = after.join(before, key, "left")
-    return j.agg(F.count(F.when(F.col("_b").isNull(), 1)).alias("inserted"),
-                 F.count(F.when(F.col("_b").isNotNull() & ~F.col("_a").eqNullSafe(F.col("_b")),
-                                1)).alias("changed"))
-
-
 def scd2(dim: DataFrame, src: DataFrame, key: str, tracked: list[str], surrogate: str,
          as_of: dt.date, source_key: str | None = None, reopen_returning: bool = True,
          start_col: str = "start_date", finish_col: str = "finish_date",
@@ -83,6 +74,7 @@ def scd2(dim: DataFrame, src: DataFrame, key: str, tracked: list[str], surrogate
                      .when(has_cur & has_src, "change")
                      .when(has_cur, "delete")
                      .otherwise("new"))
+    j = written(j, "versions")  # four branches follow; the join runs once
     dim_cols = dim.columns
     kept = j.where(F.col("_state") == "keep").select(*dim_cols)
     closing = j.where(F.col("_state").isin("change", "delete")).select(

@@ -16,23 +16,8 @@ def high_water_mark(target: DataFrame, date_col: str, min_date: dt.date) -> Data
                       F.coalesce(F.date_add(last, 1), F.lit(min_date)).alias("next_start"))
 
 
-def next_start(target: DataFrame, date_col: str, min_date: dt.date) -> dt.date:
-    """The next window start as a value (one aggregate job)."""
-    return high_water_mark(target, date_col, min_date).first()["next_start"]
-
-
 def in_window(date_col: str, start: dt.date | Column, end: dt.date | Column) -> Column:
     """``start <= date < end``; a NULL date is never in a window."""
     lo = start if isinstance(start, Column) else F.lit(start)
     hi = end if isinstance(end, Column) else F.lit(end)
     return (F.col(date_col) >= lo) & (F.col(date_col) < hi)
-
-
-def increment(source: DataFrame, date_col: str, start: dt.date, end: dt.date) -> DataFrame:
-    """Source rows dated in ``[start, end)``."""
-    return source.where(in_window(date_col, start, end))
-
-
-def child_increment(child: DataFrame, new_parents: DataFrame, key: str) -> DataFrame:
-    """Child rows whose parent is among ``new_parents``."""
-    return child.join(new_parents.select(key), key, "left_semi")

@@ -24,6 +24,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def number_ranges(feed: DataFrame, types: T.StructType) -> DataFrame:
+    """Check the numbers of a text feed against their types before they are cast.
+
+    Rows that fit are written with their declared types, the others with one row per misfit, its column, value
+    and problem. Returns one row per column of ``types``: values_checked (not NULL), too_small and too_large.
+    """
+    folder = new_run_folder(feed.sparkSession, "number-ranges")
+    checked = feed.withColumn("_misfits", integrity.misfits(types))
+    checked.where(F.size("_misfits") == 0).select(*[
+        F.col(c).cast(types[c].dataType) if c in types.names else F.col(c) for c in feed.columns]).write.parquet(f"{folder}/valid")
+    checked.select("*", F.explode("_misfits").alias("_misfit")).select(*feed.columns, "_misfit.*").write.parquet(
+        f"{folder}/quarantine")
+    problems = feed.select(F.explode(F.array(*[F.struct(
+        F.lit(f.name).alias("column_name"), F.col(f.name).alias("value"),
+        integrity.number_problem(F.col(f.name), f.dataType).alias("problem")) for f in types.fields])).alias("n")).select("n.*")
+    names = feed.sparkSession.createDataFrame([(name,) for name in types.names], "column_name string")
+    counts = problems.groupBy("column_name").agg(
+        F.count("value").alias("values_checked"), *[F.count(F.when(F.col("problem") == p, 1)).alias(p)
+                                                    for p in ("too_small", "too_large")])
+    return names.join(counts, "column_name", "left").na.fill(0)
+
+
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values of primary and unique keys held by more than one row, per table."""
     src = Source(spark, source_dir)

@@ -80,14 +80,3 @@ def sampled_sales_estimate(spark: SparkSession, source_dir: str, rate: float = S
     return strata.select("store_id", "year", F.col("lines").cast("long"),
                          F.col("sampled_lines").cast("long"),
                          estimate.cast("double").alias("net_estimate"))
-
-
-APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = """
-WITH o AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY recorded_at DESC) rn
-                 FROM store_orders)
-  WHERE rn = 1 AND order_date >= DATE '2016-01-01' AND order_date < DATE '2020-01-01')
-SELECT store_id, strftime(order_date, '%Y-%m') AS month, count(*) AS orders,
-       CAST(count(DISTINCT customer_id) AS DOUBLE) AS customers_exact
-FROM o GROUP BY ALL
-"""

@@ -19,7 +19,7 @@ from spokehouse.plans.sales import distinct_lines, report_lines
 from spokehouse.plans.warehouse import (EVENT_DATE_COLUMN, EXTRACT_TABLES, STAGED_SOURCES,
                                         WAREHOUSE_TABLES, WHOLE_TABLES, LoadOptions,
                                         RetailWarehouse, StopLoad, staged_name)
-from spokehouse.schemas import EVENT_ID_COLUMN
+from spokehouse.schemas import EVENT_ID_COLUMN, STATE_COLUMNS
 from spokehouse.session import new_run_folder
 from spokehouse.sources.store import LOG_TABLE
 from spokehouse.sources.tables import LOAD_DATES, MIN_DATE, REPORT_END, Source, extract_at, first_versions
@@ -310,21 +310,10 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- facts
 
-FACT_COLUMNS = {
-    "fact_order_transactional": ["store_id", "staff_id", "customer_id", "product_code",
-                                 "ordered_date", "required_date", "product_count",
-                                 "item_income_without_discount", "discount_rate",
-                                 "discount_amount", "sale_income_with_discount"],
-}
-
-
 def _fact(spark, source_dir, name, **options) -> DataFrame:
     wh = load_all(open_warehouse(spark, source_dir, name.replace("_", "-"), loaders=[name],
                                  **options))
-    frame = wh.table(name)
-    if name == "fact_staff_sale_accumulative":
-        frame = frame.drop("discount_sum", "discount_count")
-    return frame
+    return wh.table(name).drop(*STATE_COLUMNS.get(name, ()))
 
 
 def fact_order_transactional(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from spokehouse.functions import money
 from spokehouse.operators import facts, scd
-from spokehouse.operators.staging import in_window, next_start
+from spokehouse.operators.staging import in_window
 from spokehouse.schemas import (EVENT_DATE_COLUMN, EXTRACT_TABLES, SOURCE_SCHEMAS,
                                 WAREHOUSE_SCHEMAS, WHOLE_TABLES)
 from spokehouse.sources.store import FINISHED, LOG_TABLE, STARTED, Run, TableStore
@@ -38,6 +38,9 @@ LOADERS = [STAGING] + DIMENSIONS + ["dim_service_type"] + FACTS
 # Loaders of one phase do not read each other's output; a phase runs after the one before.
 PHASES = [{STAGING}, set(DIMENSIONS) | {"dim_service_type"}, set(FACTS)]
 WAREHOUSE_TABLES = DIMENSIONS + FACTS
+# Facts that copy the rows of one staged event table.
+EVENT_FACTS = {"fact_service_transactional": "customer_services",
+               "fact_customer_gift_card_factless": "gift_card_usages"}
 
 # What each loader reads from staging.
 LOADER_INPUTS = {
@@ -81,6 +84,11 @@ PARTITIONS = {staged_name("store_orders"): ("order_month",),
               "fact_order_transactional": ("ordered_month",),
               "fact_product_daily": ("month",)}
 
+# Dates that decide where the next load window of a table begins.
+WINDOW_DATES = {**{staged_name(name): column for name, column in EVENT_DATE_COLUMN.items()},
+                "fact_order_transactional": "ordered_date", "fact_service_transactional": "date",
+                "fact_customer_gift_card_factless": "date", "fact_product_daily": "date"}
+
 CUSTOMER_CONTACT = ["phone", "email", "street", "city", "state", "zip_code"]
 
 
@@ -120,7 +128,7 @@ class RetailWarehouse:
         self.spark = spark
         self.source = source
         self.options = options or LoadOptions()
-        self.store = TableStore(spark, root, SCHEMAS, PARTITIONS)
+        self.store = TableStore(spark, root, SCHEMAS, PARTITIONS, WINDOW_DATES)
         self.stop_after: str | None = None  # test hook: stop after this loader's write
 
     # ------------------------------------------------------------------ selection
@@ -158,10 +166,18 @@ class RetailWarehouse:
     def logs(self) -> DataFrame:
         return self.store.logs()
 
+    def window_start(self, table: str) -> dt.date:
+        """The day after the table's largest date, or the floor date if it is empty."""
+        last = self.store.last_date(table)
+        return last + dt.timedelta(days=1) if last else self.options.min_date
+
     # ------------------------------------------------------------------ whole load
     def refresh(self, load_date: dt.date | str) -> dict[str, str]:
         """Run the load for ``load_date``; returns what happened to each loader."""
-        load_date = as_date(load_date)
+        with self.store.load():
+            return self._refresh(as_date(load_date))
+
+    def _refresh(self, load_date: dt.date) -> dict[str, str]:
         report: dict[str, str] = {}
         last = self.store.last_run()
         if last is not None and not last.finished and last.load_date != load_date:
@@ -262,17 +278,31 @@ class RetailWarehouse:
         follows the largest date already staged.
         """
         date_col = EVENT_DATE_COLUMN[name]
-        staged = self.store.read(staged_name(name))
-        start = next_start(staged, date_col, self.options.min_date)
+        start = self.window_start(staged_name(name))
         raw = self.source(name)
         seen = raw.where(recorded_before(raw, load_date))
-        seen = latest_versions(seen) if name == "store_orders" else seen.dropDuplicates()
+        if name == "store_orders":
+            # Only orders with a version in the window can have their latest one there.
+            wanted = seen.where(in_window(date_col, start, load_date)).select("order_id").distinct()
+            seen = latest_versions(seen.join(wanted, "order_id", "left_semi"))
+        else:
+            seen = self.without_erased(name, seen.dropDuplicates(), load_date)
         rows = seen.where(in_window(date_col, start, load_date))
         rows = rows.withColumn("loaded_on", F.lit(load_date))
         if name == "store_orders":
             rows = rows.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
         return rows
 
+    def without_erased(self, source: str, rows: DataFrame, load_date: dt.date) -> DataFrame:
+        """Service visits without the descriptions of erased customers, unless they have come back."""
+        if source != "customer_services" or not self.store.generation("erased_customers"):
+            return rows
+        customers = extract_at(self.source("customers"), load_date)
+        erased = self.table("erased_customers").join(customers, "customer_id", "left_anti").select(
+            F.col("customer_id").alias("_erased"))
+        marked = rows.join(erased, rows["customer_id"] == F.col("_erased"), "left")
+        return marked.withColumn("description", F.when(F.col("_erased").isNull(), F.col("description"))).drop("_erased")
+
     # ------------------------------------------------------------------ dimensions
     def _staged(self, source: str) -> DataFrame:
         return self.table(staged_name(source))
@@ -280,6 +310,9 @@ class RetailWarehouse:
     def _load_dim_customer(self, run: Run) -> list[dict]:
         dim = self.table("dim_customer")
         src = self._staged("customers").select(*dim.columns)
+        # The row of an erased customer holds only the id; one who comes back is filled anew.
+        erased = dim.where(F.coalesce(*dim.columns[1:]).isNull()).join(src, "customer_id", "left_semi")
+        dim = dim.join(erased, "customer_id", "left_anti")
         merged = scd.scd1(dim, src, "customer_id", CUSTOMER_CONTACT)
         return self.store.write_generation("dim_customer", merged, run)
 
@@ -329,53 +362,47 @@ class RetailWarehouse:
         return orders.where(months & in_window("order_date", start, end))
 
     def _lines_of(self, orders: DataFrame) -> DataFrame:
-        """Staged lines of the given staged orders, reading only the batches they came in."""
-        batches = sorted(r[0] for r in orders.select("batch").distinct().collect())
-        items = self.store.read(staged_name("order_items")).where(F.col("batch").isin(batches))
+        """Staged lines of the given staged orders, reading only the batches they came in. Once orders
+        were corrected, their lines can be in any batch."""
+        items = self.store.read(staged_name("order_items"))
+        if not self.store.tables[staged_name("store_orders")].months:
+            batches = sorted(r[0] for r in orders.select("batch").distinct().collect())
+            items = items.where(F.col("batch").isin(batches))
         return items.select("order_id", "item_id", "product_id", "quantity", "list_price",
                             "discount")
 
     def _load_fact_order_transactional(self, run: Run) -> list[dict]:
-        fact = self.table("fact_order_transactional")
-        start = next_start(fact, "ordered_date", self.options.min_date)
+        start = self.window_start("fact_order_transactional")
         end = self.options.order_fact_cutoff or run.load_date
         orders = self._staged_orders_between(start, end)
         lines = self._lines_of(orders)
         rows = facts.order_lines_fact(orders.drop("loaded_on", "recorded_at"), lines)
         dim = self.table("dim_product").where("current_flag")
         rows = facts.lookup_current_key(rows, dim, "product_id", "product_src_id", "product_code")
-        out = rows.select(
-            "store_id", "staff_id", "customer_id", "product_code",
-            F.col("order_date").alias("ordered_date"), "required_date",
-            F.col("quantity").alias("product_count"), "item_income_without_discount",
-            F.col("discount").alias("discount_rate"), "discount_amount",
-            "sale_income_with_discount",
-            F.date_format("order_date", "yyyy-MM").alias("ordered_month"))
-        return self.store.write_batch("fact_order_transactional", out, run)
-
-    def _event_fact(self, run: Run, table: str, source: str, mapping: dict[str, str]) -> list[dict]:
-        fact = self.table(table)
-        start = next_start(fact, "date", self.options.min_date)
-        staged = self.store.read(staged_name(source)).where(
+        return self.store.write_batch("fact_order_transactional", order_fact_columns(rows), run)
+
+    def event_columns(self, table: str) -> dict[str, str]:
+        """Which column of the staged events becomes which column of their fact."""
+        if table == "fact_service_transactional":
+            return {"customer_id": "customer_id", "date": "date", "type": "service_type", "cost": "service_cost"}
+        if self.options.legacy_gift_binding:
+            return {"card": "customer_id", "customer": "gift_id", "date": "date"}
+        return {"customer": "customer_id", "card": "gift_id", "date": "date"}
+
+    def _event_fact(self, run: Run, table: str) -> list[dict]:
+        start = self.window_start(table)
+        staged = self.store.read(staged_name(EVENT_FACTS[table])).where(
             in_window("date", start, run.load_date))
-        return self.store.write_batch(table, facts.event_fact(staged, mapping), run)
+        return self.store.write_batch(table, facts.event_fact(staged, self.event_columns(table)), run)
 
     def _load_fact_service_transactional(self, run: Run) -> list[dict]:
-        mapping = {"customer_id": "customer_id", "date": "date", "type": "service_type",
-                   "cost": "service_cost"}
-        return self._event_fact(run, "fact_service_transactional", "customer_services", mapping)
+        return self._event_fact(run, "fact_service_transactional")
 
     def _load_fact_customer_gift_card_factless(self, run: Run) -> list[dict]:
-        if self.options.legacy_gift_binding:
-            mapping = {"card": "customer_id", "customer": "gift_id", "date": "date"}
-        else:
-            mapping = {"customer": "customer_id", "card": "gift_id", "date": "date"}
-        return self._event_fact(run, "fact_customer_gift_card_factless", "gift_card_usages",
-                                mapping)
+        return self._event_fact(run, "fact_customer_gift_card_factless")
 
     def _load_fact_product_daily(self, run: Run) -> list[dict]:
-        fact = self.table("fact_product_daily")
-        start = next_start(fact, "date", self.options.min_date)
+        start = self.window_start("fact_product_daily")
         end = run.load_date
         current = self.table("dim_product").where("current_flag").select(
             F.col("product_src_id").alias("product_id"), "product_code")
@@ -395,7 +422,7 @@ class RetailWarehouse:
         out = snap.select("store_id", "product_code", "date", "stock_quantity", "sale_count",
                           money.round_cents(F.col("sale_income")).alias("sale_income"),
                           F.date_format("date", "yyyy-MM").alias("month"))
-        return self.store.write_batch("fact_product_daily", out, run)
+        return self.store.write_batch("fact_product_daily", out, run, grouped=True)
 
     def _load_fact_staff_sale_accumulative(self, run: Run) -> list[dict]:
         start = self.previous_end("fact_staff_sale_accumulative") or self.options.min_date
@@ -414,6 +441,16 @@ class RetailWarehouse:
         return value.date() if value is not None else None
 
 
+def order_fact_columns(rows: DataFrame) -> DataFrame:
+    """The columns of the order fact, from order lines with amounts and product codes."""
+    return rows.select(
+        "store_id", "staff_id", "customer_id", "product_code",
+        F.col("order_date").alias("ordered_date"), "required_date",
+        F.col("quantity").alias("product_count"), "item_income_without_discount",
+        F.col("discount").alias("discount_rate"), "discount_amount", "sale_income_with_discount",
+        "order_id", "product_id", F.date_format("order_date", "yyyy-MM").alias("ordered_month"))
+
+
 def with_manager_names(staff: DataFrame) -> DataFrame:
     """Add the direct manager's first and last name from the same staff rows (NULL for the
     head of the chain and for a manager id that matches nobody)."""

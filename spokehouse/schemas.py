@@ -120,7 +120,9 @@ FOREIGN_KEYS = [
     ("gift_card_usages", "customer", "customers", "customer_id", False),
 ]
 
-# Warehouse tables.
+# Warehouse tables. Some hold columns that later loads and corrections need but reports don't.
+STATE_COLUMNS = {"fact_order_transactional": ("order_id", "product_id"),
+                 "fact_staff_sale_accumulative": ("discount_sum", "discount_count")}
 WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
     "dim_customer": struct(("customer_id", LONG), ("first_name", STR), ("last_name", STR),
                            ("phone", STR), ("email", STR), ("street", STR), ("city", STR),
@@ -148,7 +150,7 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("product_code", LONG), ("ordered_date", DATE), ("required_date", DATE),
         ("product_count", INT), ("item_income_without_discount", PRICE),
         ("discount_rate", RATE), ("discount_amount", PRICE),
-        ("sale_income_with_discount", PRICE)),
+        ("sale_income_with_discount", PRICE), ("order_id", LONG), ("product_id", LONG)),
     "fact_product_daily": struct(("store_id", LONG), ("product_code", LONG), ("date", DATE),
                                  ("stock_quantity", INT), ("sale_count", LONG),
                                  ("sale_income", TOTAL)),
@@ -158,5 +160,6 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("staff_id", LONG), ("total_sale", TOTAL), ("total_sold_item_count", LONG),
         ("total_registered_order_count", LONG), ("avg_discount_rate", RATE),
         ("discount_sum", T.DecimalType(38, 2)), ("discount_count", LONG)),
+    "erased_customers": struct(("customer_id", LONG), ("erased_on", DATE), ("visits_cleared", LONG)),
     "logs": struct(("date", TS), ("table_name", STR), ("status", SHORT), ("text", STR)),
 }

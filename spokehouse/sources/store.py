@@ -12,7 +12,12 @@ Parquet files cannot be updated in place, so every table is a folder of *generat
 
 The journal is a Parquet dataset written by Spark, so the store works on any file system
 Spark can write to. It is read once when the store opens; one process writes at a time.
-Old generations are kept (they are the tables' history); nothing is ever deleted.
+
+A correction may replace some **months** of an append table: it writes their rows anew in a batch of
+its own, and readers then skip what earlier batches hold of these months.
+
+Replaced copies stay on disk as the tables' history until ``clean_up`` removes them. It removes
+only what the same store object has written, never what it merely finds in the folder.
 """
 
 from __future__ import annotations
@@ -20,6 +25,8 @@ from __future__ import annotations
 import datetime as dt
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -48,6 +55,10 @@ STARTED, FINISHED = 2, 3
 class TableState:
     generation: str = ""
     batches: set[int] = field(default_factory=set)
+    # For each corrected month the batch that replaced it; earlier batches don't count for it.
+    months: dict[str, int] = field(default_factory=dict)
+    # The largest date of all batches, for tables with a date column to watch.
+    last_date: dt.date | None = None
 
 
 @dataclass
@@ -62,17 +73,25 @@ class TableStore:
     """Tables under ``root``, each with a schema; see the module docstring."""
 
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType],
-                 partitions: dict[str, tuple[str, ...]] | None = None):
+                 partitions: dict[str, tuple[str, ...]] | None = None,
+                 dates: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas)
         # Extra string partition columns of append tables, below the batch partition.
         self.partitions = dict(partitions or {})
+        # The date column of append tables whose largest date is to be known without a scan.
+        self.dates = dict(dates or {})
         self.tables: dict[str, TableState] = {}
         self.runs: list[Run] = []
         # Every generation a table was pointed at, in commit order: (table, run, generation).
         self.history: list[tuple[str, int | None, str]] = []
         self.seq = 0
+        # What this object has written: folders it began, and batches by their folder.
+        self._folders: set[tuple[str, str]] = set()
+        self._written: dict[tuple[str, str], set[int]] = {}
+        self._in_use: list[set[tuple[str, str]]] = []
+        self._loads = 0
         self._lock = threading.Lock()
         self._load_journal()
 
@@ -112,6 +131,12 @@ class TableStore:
             state = self.tables.setdefault(entry["table_name"], TableState())
             if state.generation == entry["generation"]:
                 state.batches.add(entry["batch"])
+                if entry.get("text"):
+                    day = dt.date.fromisoformat(entry["text"])
+                    state.last_date = max(day, state.last_date or day)
+        elif kind == "months":
+            state = self.tables[entry["table_name"]]
+            state.months.update(dict.fromkeys(entry["text"].split(","), entry["batch"]))
         elif kind == "run":
             self.runs.append(Run(entry["run"], entry["load_date"]))
         elif kind == "run_end":
@@ -197,6 +222,9 @@ class TableStore:
                 return self.empty(table)
             frame = self.spark.read.schema(self._batch_schema(table)).parquet(path)
             keep = F.col("batch").isin(sorted(state.batches))
+            for since in set(state.months.values()):
+                months = [month for month, batch in state.months.items() if batch == since]
+                keep &= (F.col("batch") >= since) | ~F.col(self.partitions[table][0]).isin(months)
             return frame.where(keep)
         return self.spark.read.schema(schema).parquet(path)
 
@@ -208,34 +236,69 @@ class TableStore:
     def write_generation(self, table: str, frame: DataFrame, run: Run) -> list[dict]:
         """Write ``frame`` as a complete new generation; returns the entry that commits it."""
         generation = f"r-{uuid.uuid4().hex[:16]}"
+        self._folders.add((table, generation))
         schema = self.schemas[table]
         frame.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode(
             "errorifexists").parquet(self._path(table, generation))
         return [{"kind": "generation", "table_name": table, "generation": generation,
                  "run": run.run}]
 
-    def write_batch(self, table: str, frame: DataFrame, run: Run) -> list[dict]:
+    def last_date(self, table: str) -> dt.date | None:
+        """The largest date of an append table, as its batches recorded it."""
+        return self.tables.get(table, TableState()).last_date
+
+    def write_batch(self, table: str, frame: DataFrame, run: Run, grouped: bool = False) -> list[dict]:
         """Write ``frame`` as batch ``run`` of an append table; returns the commit entries.
 
-        Rewriting the same batch replaces it, so a retried load cannot duplicate rows.
+        Rewriting the same batch replaces it, so a retried load cannot duplicate rows. ``grouped`` says
+        that the rows of a month lie together already.
         """
         entries = []
         generation = self.generation(table)
         if not generation.startswith("a-"):
             generation = f"a-{uuid.uuid4().hex[:16]}"
+            self._folders.add((table, generation))
             entries.append({"kind": "generation", "table_name": table,
                             "generation": generation, "run": run.run})
-        schema = self.schemas[table]
+        self._written.setdefault((table, generation), set()).add(run.run)
+        self._write_rows(table, generation, frame.withColumn("batch", F.lit(run.run)), grouped)
+        last = None
+        if table in self.dates:
+            batch = self.spark.read.schema(self._batch_schema(table)).parquet(self._path(table, generation))
+            last = batch.where(F.col("batch") == run.run).agg(F.max(self.dates[table])).first()[0]
+        entries.append({"kind": "batch", "table_name": table, "generation": generation,
+                        "batch": run.run, "run": run.run, "text": last and last.isoformat()})
+        return entries
+
+    def _write_rows(self, table: str, generation: str, frame: DataFrame, grouped: bool = False) -> None:
         parts = self.partitions.get(table, ())
-        cols = [F.col(f.name).cast(f.dataType) for f in schema.fields]
-        (frame.select(*cols, F.lit(run.run).cast("long").alias("batch"),
-                      *[F.col(c).cast("string") for c in parts])
+        if parts and not grouped:
+            # A month's files grow with its rows and not with the tasks; large months are split.
+            frame = frame.hint("rebalance", *parts)
+        cols = [F.col(f.name).cast(f.dataType) for f in self.schemas[table].fields]
+        (frame.select(*cols, F.col("batch").cast("long"), *[F.col(c).cast("string") for c in parts])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch", *parts).parquet(self._path(table, generation)))
-        entries.append({"kind": "batch", "table_name": table, "generation": generation,
-                        "batch": run.run, "run": run.run})
+
+    def replace_months(self, table: str, frame: DataFrame, months: list[str], run: Run) -> list[dict]:
+        """Write ``frame`` as all rows that ``months`` of an append table hold from now on."""
+        entries = self.write_batch(table, frame, run)
+        if months:
+            entries.append({"kind": "months", "table_name": table, "batch": run.run, "run": run.run,
+                            "generation": entries[-1]["generation"], "text": ",".join(sorted(months))})
         return entries
 
+    def rewrite_batches(self, table: str, frame: DataFrame, run: Run) -> list[dict]:
+        """Write ``frame``, read from an append table and changed, as a new copy with the same batches."""
+        generation, batches = f"a-{uuid.uuid4().hex[:16]}", self.batches(table)
+        self._folders.add((table, generation))
+        self._written[(table, generation)] = set(batches)
+        self._write_rows(table, generation, frame)
+        common = {"table_name": table, "generation": generation, "run": run.run}
+        last = self.last_date(table)
+        return [{"kind": "generation", **common}, *[
+            {"kind": "batch", "batch": b, "text": last and last.isoformat(), **common} for b in sorted(batches)]]
+
     def read_batch(self, table: str, run: Run, pending: list[dict]) -> DataFrame:
         """Read batch ``run`` of a table written in this run but perhaps not committed yet."""
         generation = next((e["generation"] for e in pending if e["kind"] == "batch"
@@ -249,3 +312,73 @@ class TableStore:
         return [{"kind": "generation", "table_name": t,
                  "generation": f"l-{uuid.uuid4().hex[:16]}" if t == LOG_TABLE else "",
                  "run": run.run if run else None} for t in tables]
+
+    # ------------------------------------------------------------------ removal
+    @contextmanager
+    def load(self) -> Iterator[None]:
+        """While a load runs, what it has written but not committed yet is kept."""
+        with self._lock:
+            self._loads += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._loads -= 1
+
+    @contextmanager
+    def reading(self) -> Iterator[None]:
+        """Keep the present copies of all tables until a reader is done with them."""
+        with self._lock:
+            used = {(table, state.generation) for table, state in self.tables.items()}
+            self._in_use.append(used)
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._in_use.remove(used)
+
+    def clean_up(self) -> list[str]:
+        """Delete replaced copies of tables and months, and what stopped loads left; returns the
+        deleted folders.
+
+        Copies that a reader or a running load still uses stay until the next clean-up. So does everything
+        that another store object wrote, for example in an earlier session: an object deletes only
+        its own files.
+        """
+        with self._lock:
+            replaced = []
+            committed = {(table, generation) for table, _, generation in self.history}
+            used = set().union(*self._in_use)
+            for table, generation in sorted(self._folders | set(self._written)):
+                key, state = (table, generation), self.tables.get(table, TableState())
+                if key in used or (self._loads and key not in committed):
+                    continue
+                if generation != state.generation:
+                    if key in self._folders:
+                        replaced.append(self._path(table, generation))
+                        self._folders.remove(key)
+                        self._written.pop(key, None)
+                    continue
+                for batch in sorted(self._written.get(key, ())):
+                    folder = f"{self._path(table, generation)}/batch={batch}"
+                    if batch in state.batches:
+                        replaced += [f"{folder}/{self.partitions[table][0]}={month}"
+                                     for month, since in state.months.items() if since > batch]
+                    elif not self._loads:
+                        replaced.append(folder)
+            return [folder for folder in replaced if self._delete(folder)]
+
+    def _delete(self, folder: str) -> bool:
+        """Delete a folder on whatever file system it lies; False if it is not there."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+    def rows_stored(self, table: str) -> DataFrame:
+        """One row with ``rows_stored``: the rows in all files kept for a table, replaced ones included."""
+        try:
+            files = self.spark.read.schema(self.schemas[table]).option("recursiveFileLookup", "true").parquet(
+                f"{self.root}/{table}")
+        except AnalysisException:
+            files = self.empty(table)
+        return files.agg(F.count(F.lit(1)).alias("rows_stored"))

@@ -64,13 +64,6 @@ def extract_on(extracts: DataFrame, extract_date: dt.date | str) -> DataFrame:
         "extracted_on")
 
 
-def first_extract_values(extracts: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Per key, the given columns as they were in the first extract holding the key."""
-    packed = F.min(F.struct("extracted_on", *columns)).alias("_first")
-    return extracts.groupBy(key).agg(packed).select(
-        key, *[F.col(f"_first.{c}").alias(c) for c in columns])
-
-
 def last_extract_values(extracts: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per key, the given columns as they were in the latest extract holding the key."""
     packed = F.max(F.struct("extracted_on", *columns)).alias("_last")

@@ -199,3 +199,26 @@ def test_conform_fills_only_omitted_columns(spark):
     assert integrity.conform(given, schema, {"discount": 0}).first().discount is None
     omitted = given.drop("discount")
     assert integrity.conform(omitted, schema, {"discount": 0}).first().discount == Decimal("0.00")
+
+
+def test_numbers_beyond_their_type_are_found(spark):
+    from spokehouse.operators.integrity import number_problem
+    from pyspark.sql import types as T
+
+    cases = [("2147483647", "int", None), ("2147483648", "int", "too_large"), ("-2147483648", "int", None),
+             ("-2147483649", "int", "too_small"), ("99.99", "decimal(4,2)", None), ("100", "decimal(4,2)", "too_large"),
+             ("-99.991", "decimal(4,2)", "too_small"), (None, "int", None), ("abc", "int", "not_a_number"),
+             ("9" * 60, "decimal(10,2)", "too_large"), ("-" + "9" * 60, "int", "too_small")]
+    for text, kind, expected in cases:
+        found = spark.createDataFrame([(text,)], "v string").select(number_problem(F.col("v"), T._parse_datatype_string(kind)))
+        assert found.first()[0] == expected, (text, kind)
+
+
+def test_delete_along_keys_that_form_a_loop_ends(spark):
+    from spokehouse.operators.integrity import cascade_delete
+
+    people = spark.createDataFrame([(1, 3), (2, 1), (3, 2), (4, 4), (5, 9)], "id long, boss long")
+    removed, blocking = cascade_delete({"people": people, "other": people.limit(0)}, {"people": ["id"], "other": ["id"]},
+                                       [("people", "boss", "people", "id", True), ("other", "boss", "people", "id", False)],
+                                       "people", spark.createDataFrame([(1,)], "id long"))
+    assert {row["id"] for row in removed["people"].collect()} == {1, 2, 3} and blocking.count() == 0
