@@ -9,10 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.textops import id_bucket
+from spokehouse.session import written
 
 FIT_TEXTS = 3000
 FIT_BYTES = 50_000
@@ -53,21 +54,36 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 30) -> n
     return weights
 
 
-def fit_quality(labelled: DataFrame, texts_per_label: int = FIT_TEXTS,
+def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int, longest: int) -> tuple[DataFrame, DataFrame]:
+    """The texts to fit on as (quality, text), and how many labelled texts there are of either label.
+
+    The sample is chosen by ids and hashes; only the chosen texts are fetched. It holds no text twice.
+    """
+    known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
+    keys = docs.where(F.octet_length("text") <= longest).select("doc_id", F.xxhash64("text").alias("key"))
+    labelled = keys.join(known, "doc_id")
+    order = Window.partitionBy("quality").orderBy("key")
+    chosen = labelled.groupBy("quality", "key").agg(F.min("doc_id").alias("doc_id")).withColumn(
+        "n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n")
+    chosen = written(chosen, "quality")  # at most 2 * per_label rows
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("key")).join(F.broadcast(chosen), ["doc_id", "key"])
+    return written(texts.dropDuplicates(["quality", "key"]).select("quality", "key", "text"), "quality"), labelled.groupBy(
+        "quality").count()
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, texts_per_label: int = FIT_TEXTS,
                 longest: int = FIT_BYTES) -> QualityModel:
-    """Fit dictionaries and weights on a bounded sample of rows with ``text`` and ``quality``.
+    """Fit dictionaries and weights on a bounded sample of ``docs`` with a ``quality`` in ``labels``.
 
-    The sample holds, for each label, the ``texts_per_label`` rows whose texts have the smallest
-    hashes, among texts of at most ``longest`` bytes. Half of it builds the dictionaries and
-    the other half, which they have not seen, sets the weights. With one label or none, every
-    text gets the share of good labels, 0.5 if there are none.
+    The sample holds, for each label, the ``texts_per_label`` texts with the smallest hashes, among texts
+    of at most ``longest`` bytes. Half of it builds the dictionaries and the other half, which they have
+    not seen, sets the weights. With one label or none, every text gets the share of good labels, 0.5
+    if there are none. Rows without a text or a label of 0 or 1 are not used.
     """
-    fit = labelled.where((F.octet_length("text") <= longest) & F.col("quality").isin(0, 1))
-    sides = []
-    for label in (0, 1):
-        rows = fit.where(F.col("quality") == label).select("text").distinct()
-        sides.append([r[0].encode() for r in rows.orderBy(F.xxhash64("text"), "text").limit(texts_per_label).collect()])
-    share = dict(fit.groupBy("quality").count().collect())
+    sample, counts = sample_texts(docs, labels, texts_per_label, longest)
+    rows = sorted(sample.collect(), key=lambda row: row["key"])
+    sides = [[row["text"].encode() for row in rows if row["quality"] == label] for label in (0, 1)]
+    share = dict(counts.collect())
     good_share = (share.get(1, 0) + 0.5) / (sum(share.values()) + 1)
     if min(map(len, sides)) < 20:
         return QualityModel(b"", b"", (float(np.log(good_share / (1 - good_share))), 0.0, 0.0, 0.0))
@@ -100,8 +116,8 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.7)
 
 
 def held_out_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: int = 2) -> DataFrame:
-    """Score every document with a model that has seen no label of the held-out fold."""
+    """Score every document with a model that has seen no label of the held-out fold. Rows that share
+    an id are scored one by one; other columns are not used."""
     held = F.coalesce(id_bucket(F.col("doc_id"), folds) == held_out, F.lit(False))
     marked = docs.select("doc_id", "text", held.alias("held_out"))
-    known = labels.select("doc_id", "quality").where("quality IS NOT NULL")
-    return score_quality(marked, fit_quality(marked.where("NOT held_out").join(known, "doc_id")))
+    return score_quality(marked, fit_quality(marked.where("NOT held_out"), labels))
