@@ -1,10 +1,11 @@
 """Near-duplicate documents by a prefix-tree join on word shingles.
 
 Every document is the set of its five-word shingles, in one global order: common shingles
-first, rare ones last. Two sets of similarity 0.75 must share one of their rarest quarter of
-shingles, which gives the candidates. Candidates are stored in a trie, so that documents which
-begin alike share one partial overlap, and subtrees whose remaining lengths cannot reach the
-similarity are skipped.
+first, rare ones last. Similar sets share many of their rare shingles. How many documents have each of
+these is counted, and only documents that share enough, apart from the most common ones, become
+candidates; a passage that unlike documents quote brings none of them together. Candidates are stored
+in a trie, so that documents which begin alike share one partial overlap, and subtrees whose
+remaining lengths cannot reach the similarity are skipped.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.textops import hash_words, shingles, slices
+from spokehouse.llm.textops import hash_words, mix, shingles, slices
 from spokehouse.operators.graph import link_components
 from spokehouse.session import new_run_folder
 
 WIDTH = 5
+EXTRA = 15  # percent of a set that is looked at beyond the shingles of which similar sets share one
 SKETCH_BITS = 20
 TRIE_ITEMS = 200_000
 PAIRS_PER_MEMBER = 8
@@ -60,23 +62,45 @@ def in_order(found: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     return found[np.argsort(-common, kind="stable")] if common.any() else found
 
 
+def shared_at_least(size: int) -> int:
+    """How many of the rare shingles of a set of this size similar sets have in common."""
+    return max(size * EXTRA // 100, 1)
+
+
 def rare_keys(docs: DataFrame, sketch: np.ndarray, width: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, keys): the shingles of which a similar document must share one.
+    """(doc_id, n_shingles, set_key, spare, keys): the rare shingles of each document.
 
-    Keys are 31 bits of the shingles' hashes, to move less data; a chance match costs one
-    comparison.
+    Two similar sets share ``shared_at_least`` of these, for the smaller of both. ``spare`` is how many a
+    document can ignore and still share one with any similar set. Equal sets have equal ``set_key``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = document_sets(part, width)
-                keys = [in_order(s, sketch)[max(-(-percent * len(s) // 100) - 1, 0):] for s in sets]
+                least = [-(-percent * len(s) // 100) for s in sets]
+                keys = [in_order(s, sketch)[max(n - shared_at_least(len(s)), 0):] for s, n in zip(sets, least)]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array([(k >> np.uint64(33)).astype(np.int32) for k in keys], pa.list_(pa.int32()))],
-                    names=["doc_id", "n_shingles", "keys"])
+                     pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
+                     pa.array([shared_at_least(n) - 1 for n in least], pa.int32()),
+                     pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_key", "spare", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, keys array<int>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_shingles long, set_key long, spare int, keys array<long>")
+
+
+def telling_keys(keyed: DataFrame) -> DataFrame:
+    """(doc, key): the keys by which similar documents are sure to meet.
+
+    Of the keys that a document shares with others, as many as it can spare are left out, the most common
+    first. A document that shares no more than these is similar to none.
+    """
+    keys = keyed.select(F.col("doc_id").alias("doc"), "spare", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = keys.join(shared, "key").groupBy("doc", "spare").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("found"))
+    kept = ranked.where(F.size("found") > F.col("spare"))
+    return kept.select("doc", F.explode(F.slice("found", 1, F.size("found") - F.col("spare"))).alias("k")).select("doc", "k.key")
 
 
 def ordered_sets(docs: DataFrame, sketch: np.ndarray, width: int) -> DataFrame:
@@ -137,16 +161,16 @@ class Trie:
 def possible_pairs(pairs: DataFrame, keyed: DataFrame, percent: int) -> DataFrame:
     """The pairs (hub, doc) that share as many keys as similar sets of their sizes must.
 
-    Similar sets of n and m shingles share p(n + m) / (100 + p) of them. All but the keys of a set
-    are pn / 100 - 1 shingles, so the rest of the overlap lies among the keys of the set whose keys
-    begin later in the global order, and those are keys of the other set, too.
+    Similar sets of n and m shingles share p(n + m) / (100 + p) of them. Those that are not among the keys
+    of one set are no more than its other shingles, and the keys of the set whose keys begin later in the
+    global order hold the rest, which are keys of the other set, too. Keys are shortened to 31 bits.
     """
     def side(name: str, size: str, keys: str) -> DataFrame:
-        return keyed.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(size), F.col("keys").alias(keys))
+        return keyed.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(size), F.col("short_keys").alias(keys))
 
     both = pairs.join(side("doc", "n", "k"), "doc").join(side("hub", "m", "l"), "hub")
     overlap = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent))
-    needed = overlap - F.ceil(F.greatest("n", "m") * percent / 100) + 1
+    needed = overlap - F.greatest(F.col("n") - F.size("k"), F.col("m") - F.size("l"))
     merged = F.size("k") - F.size(F.array_distinct("k"))  # keys that became equal when shortened
     shared = F.size(F.array_intersect("k", "l")) + merged
     alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
@@ -188,21 +212,35 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = 75) -> D
     one shingle; one that is NULL or has no words has none and is linked with nothing. Rows
     with equal ids are returned once each. Other columns are not used.
 
-    Links are found exactly. For each key, one document is compared with all others that have
-    it, then another, until the remaining pairs of documents that are not yet connected are few
-    enough to be compared one by one. A large group of copies is thus joined in time that grows
-    with its size, not with its pairs.
+    Links are found exactly. Of documents with equal sets only one is compared. For each key, one
+    document is compared with all others that have it, then another, until the remaining pairs of
+    documents that are not yet connected are few enough to be compared one by one. A large group of
+    copies is thus joined in time that grows with its size, not with its pairs.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "jaccard")
     sketch = common_shingles(docs, width)
     rare_keys(docs, sketch, width, percent).write.parquet(f"{folder}/keys")
     keyed = spark.read.parquet(f"{folder}/keys")
-    keys = keyed.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc").alias("l"), F.max("doc").alias("h")).where("l < h").select("key")
-    keys.join(shared, "key").write.parquet(f"{folder}/members-0")
+    first = keyed.where("n_shingles > 0").groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first"))
+    first.write.parquet(f"{folder}/first")
+    first = spark.read.parquet(f"{folder}/first")
+    distinct = keyed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    telling_keys(distinct).write.parquet(f"{folder}/telling")
+    members = spark.read.parquet(f"{folder}/telling")
+    met_by_key = members.groupBy("key").agg(F.min("doc").alias("l"), F.max("doc").alias("h")).where("l < h").select("key")
+    members.join(met_by_key, "key").write.parquet(f"{folder}/members-0")
     members = spark.read.parquet(f"{folder}/members-0")
 
+    # Whole sets are needed for documents with candidates only, and written once.
+    members.select(F.col("doc").alias("doc_id")).distinct().write.parquet(f"{folder}/ids")
+    ids = spark.read.parquet(f"{folder}/ids")
+    short = F.transform("keys", lambda key: F.shiftrightunsigned(key, 33).cast("int"))
+    keyed.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
+        "doc_id", "n_shingles", short.alias("short_keys")).write.parquet(f"{folder}/short")
+    ordered_sets(docs.join(ids, "doc_id", "left_semi"), sketch, width).write.parquet(f"{folder}/sets")
+    short_keys, sets = spark.read.parquet(f"{folder}/short"), spark.read.parquet(f"{folder}/sets")
+
     links, turn, last = None, 0, False
     while not last:
         if turn:
@@ -227,16 +265,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = 75) -> D
             hubs = members.groupBy("key").agg(F.min(order)["doc"].alias("hub"))
             met = members.join(hubs, "key").where("doc <> hub")
             members = met.select("key", "doc")
-        possible_pairs(met.select("hub", "doc").distinct(), keyed, percent).write.parquet(f"{folder}/pairs-{turn}")
+        possible_pairs(met.select("hub", "doc").distinct(), short_keys, percent).write.parquet(f"{folder}/pairs-{turn}")
         pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
-        ids = pairs.select(F.explode(F.array("hub", "doc")).alias("doc_id")).distinct()
-        ids.write.parquet(f"{folder}/ids-{turn}")
-        involved = docs.join(spark.read.parquet(f"{folder}/ids-{turn}"), "doc_id", "left_semi")
-        ordered_sets(involved, sketch, width).write.parquet(f"{folder}/sets-{turn}")
-        sets = spark.read.parquet(f"{folder}/sets-{turn}")
         similar_pairs(pairs, sets, percent).write.parquet(f"{folder}/links/turn={turn}")
         links = spark.read.parquet(f"{folder}/links").select("a", "b")
         turn += 1
-    roots = link_components(links)
-    return keyed.join(roots, F.col("doc_id") == F.col("_node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("_root", "doc_id").alias("component_id"))
+    roots = first.join(link_components(links), F.col("first") == F.col("_node"), "left").select(
+        "n_shingles", "set_key", F.coalesce("_root", "first").alias("component_id"))
+    return keyed.join(roots, ["n_shingles", "set_key"], "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
