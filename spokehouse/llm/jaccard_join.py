@@ -22,8 +22,9 @@ from spokehouse.operators.graph import link_components
 from spokehouse.session import new_run_folder
 
 WIDTH = 5
-EXTRA = 15  # percent of a set that is looked at beyond the shingles of which similar sets share one
+EXTRA = 8  # percent of a set that is looked at beyond the shingles of which similar sets share one
 SKETCH_BITS = 20
+KEY_BITS = 48  # of a shingle's hash, to move less data; a chance match costs one comparison
 TRIE_ITEMS = 200_000
 PAIRS_PER_MEMBER = 8
 
@@ -83,7 +84,7 @@ def rare_keys(docs: DataFrame, sketch: np.ndarray, width: int, percent: int) ->
                     [part["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([int(mix(s).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64()),
                      pa.array([shared_at_least(n) - 1 for n in least], pa.int32()),
-                     pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64()))],
+                     pa.array([(k >> np.uint64(64 - KEY_BITS)).view(np.int64) for k in keys], pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "set_key", "spare", "keys"])
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -96,10 +97,11 @@ def telling_keys(keyed: DataFrame) -> DataFrame:
     Of the keys that a document shares with others, as many as it can spare are left out, the most common
     first. A document that shares no more than these is similar to none.
     """
-    keys = keyed.select(F.col("doc_id").alias("doc"), "spare", F.explode("keys").alias("key"))
+    keys = keyed.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = keys.join(shared, "key").groupBy("doc", "spare").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("found"))
-    kept = ranked.where(F.size("found") > F.col("spare"))
+    ranked = keys.join(shared, "key").groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("found"))
+    spare = keyed.groupBy(F.col("doc_id").alias("doc")).agg(F.min("spare").alias("spare"))
+    kept = ranked.join(spare, "doc").where(F.size("found") > F.col("spare"))
     return kept.select("doc", F.explode(F.slice("found", 1, F.size("found") - F.col("spare"))).alias("k")).select("doc", "k.key")
 
 
@@ -225,17 +227,16 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = 75) -> D
     first = keyed.where("n_shingles > 0").groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first"))
     first.write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
-    distinct = keyed.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    again = keyed.select("doc_id", "n_shingles", "set_key").join(first, ["n_shingles", "set_key"]).where("doc_id <> first")
+    again.select("doc_id").write.parquet(f"{folder}/again")
+    distinct = keyed.where("doc_id IS NOT NULL").join(spark.read.parquet(f"{folder}/again"), "doc_id", "left_anti")
     telling_keys(distinct).write.parquet(f"{folder}/telling")
     members = spark.read.parquet(f"{folder}/telling")
-    met_by_key = members.groupBy("key").agg(F.min("doc").alias("l"), F.max("doc").alias("h")).where("l < h").select("key")
-    members.join(met_by_key, "key").write.parquet(f"{folder}/members-0")
-    members = spark.read.parquet(f"{folder}/members-0")
 
     # Whole sets are needed for documents with candidates only, and written once.
     members.select(F.col("doc").alias("doc_id")).distinct().write.parquet(f"{folder}/ids")
     ids = spark.read.parquet(f"{folder}/ids")
-    short = F.transform("keys", lambda key: F.shiftrightunsigned(key, 33).cast("int"))
+    short = F.transform("keys", lambda key: F.shiftrightunsigned(key, KEY_BITS - 31).cast("int"))
     keyed.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(
         "doc_id", "n_shingles", short.alias("short_keys")).write.parquet(f"{folder}/short")
     ordered_sets(docs.join(ids, "doc_id", "left_semi"), sketch, width).write.parquet(f"{folder}/sets")
