@@ -26,7 +26,7 @@ EXTRA = 8  # percent of a set that is looked at beyond the shingles of which sim
 SKETCH_BITS = 20
 KEY_BITS = 48  # of a shingle's hash, to move less data; a chance match costs one comparison
 TRIE_ITEMS = 200_000
-PAIRS_PER_MEMBER = 8
+PAIRS_PER_MEMBER = 20
 
 
 def document_sets(part: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -92,7 +92,7 @@ def rare_keys(docs: DataFrame, sketch: np.ndarray, width: int, percent: int) ->
 
 
 def telling_keys(keyed: DataFrame) -> DataFrame:
-    """(doc, key): the keys by which similar documents are sure to meet.
+    """(doc, n, key): the keys by which similar documents are sure to meet, and the documents' sizes.
 
     Of the keys that a document shares with others, as many as it can spare are left out, the most common
     first. A document that shares no more than these is similar to none.
@@ -100,9 +100,18 @@ def telling_keys(keyed: DataFrame) -> DataFrame:
     keys = keyed.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     ranked = keys.join(shared, "key").groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("n", "key"))).alias("found"))
-    spare = keyed.groupBy(F.col("doc_id").alias("doc")).agg(F.min("spare").alias("spare"))
+    spare = keyed.groupBy(F.col("doc_id").alias("doc")).agg(
+        F.min("spare").alias("spare"), F.min("n_shingles").alias("n"))
     kept = ranked.join(spare, "doc").where(F.size("found") > F.col("spare"))
-    return kept.select("doc", F.explode(F.slice("found", 1, F.size("found") - F.col("spare"))).alias("k")).select("doc", "k.key")
+    return kept.select("doc", "n", F.explode(F.slice("found", 1, F.size("found") - F.col("spare"))).alias("k")).select(
+        "doc", "n", "k.key")
+
+
+def without_equal_keys(members: DataFrame) -> DataFrame:
+    """One key for all that the same documents have, such as those of one passage; none that only one has."""
+    signs = members.groupBy("key").agg(F.count("*").alias("c"), F.bit_xor(F.xxhash64("doc")).alias("x"),
+                                       F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y")).where("c > 1")
+    return members.join(signs.groupBy("c", "x", "y").agg(F.min("key").alias("key")).select("key"), "key").select("doc", "n", "key")
 
 
 def ordered_sets(docs: DataFrame, sketch: np.ndarray, width: int) -> DataFrame:
@@ -231,7 +240,8 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = 75) -> D
     again.select("doc_id").write.parquet(f"{folder}/again")
     distinct = keyed.where("doc_id IS NOT NULL").join(spark.read.parquet(f"{folder}/again"), "doc_id", "left_anti")
     telling_keys(distinct).write.parquet(f"{folder}/telling")
-    members = spark.read.parquet(f"{folder}/telling")
+    without_equal_keys(spark.read.parquet(f"{folder}/telling")).write.parquet(f"{folder}/members-0")
+    members = spark.read.parquet(f"{folder}/members-0")
 
     # Whole sets are needed for documents with candidates only, and written once.
     members.select(F.col("doc").alias("doc_id")).distinct().write.parquet(f"{folder}/ids")
@@ -248,7 +258,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = 75) -> D
             # Only keys whose documents are not all connected can still give a link.
             labels = link_components(links)
             named = members.join(labels, F.col("doc") == F.col("_node"), "left").select(
-                "key", "doc", F.coalesce("_root", "doc").alias("root"))
+                "key", "doc", "n", F.coalesce("_root", "doc").alias("root"))
             parted = named.groupBy("key").agg(F.min("root").alias("l"), F.max("root").alias("h")).where("l < h")
             named.join(parted.select("key"), "key").write.parquet(f"{folder}/members-{turn}")
             members = spark.read.parquet(f"{folder}/members-{turn}")
@@ -259,13 +269,15 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = 75) -> D
                 break
             last = open_pairs <= PAIRS_PER_MEMBER * max(rows, 100_000)
         if last:
-            other = members.select("key", F.col("doc").alias("hub"), F.col("root").alias("_r"))
+            other = members.select("key", F.col("doc").alias("hub"), F.col("n").alias("m"), F.col("root").alias("_r"))
             met = members.join(other, "key").where("hub < doc AND root <> _r")
         else:
-            order = F.struct(F.xxhash64("doc", F.lit(turn)).alias("h"), "doc")
-            hubs = members.groupBy("key").agg(F.min(order)["doc"].alias("hub"))
+            order = F.struct(F.xxhash64("doc", F.lit(turn)).alias("h"), "doc", "n")
+            hubs = members.groupBy("key").agg(F.min(order).alias("first")).select(
+                "key", F.col("first.doc").alias("hub"), F.col("first.n").alias("m"))
             met = members.join(hubs, "key").where("doc <> hub")
-            members = met.select("key", "doc")
+            members = met.select("key", "doc", "n")
+        met = met.where(F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
         possible_pairs(met.select("hub", "doc").distinct(), short_keys, percent).write.parquet(f"{folder}/pairs-{turn}")
         pairs = spark.read.parquet(f"{folder}/pairs-{turn}")
         similar_pairs(pairs, sets, percent).write.parquet(f"{folder}/links/turn={turn}")
