@@ -1,17 +1,16 @@
-"""Streaming ingestion of order headers, order lines and card uses.
+"""Streams of order headers, order lines and card uses, and the tables they keep current.
 
 Each stream is read with ``readStream`` from a folder of Parquet files (new files are new
-micro-batches) and written with a checkpoint, so a stopped query restarts where it left
-off. Two sinks are used:
+micro-batches) and written with a checkpoint, so a stopped query restarts where it left off.
 
 * ``dedup_stream``: stateful ``dropDuplicates`` on the key with no watermark, into the
   exactly-once Parquet file sink; a key is emitted once, however late its copies come.
-* ``log_stream``: ``foreachBatch`` appends every micro-batch to a batch-keyed log with
-  dynamic partition overwrite, so a batch replayed after a restart replaces itself.
+* ``order_stream``: every batch is merged into a table of current orders.
+* ``sales_stream``: orders and lines arrive in one stream. What the orders of a batch added to the
+  totals before is taken back and what they add now is put in, so totals follow an order that
+  moves to other staff without a look at the rest of history.
 
-The current-state tables (latest order version, daily store sales, staff totals) are
-views over the logs: a merge by key that runs whenever it is read, so they are the same
-for every batch split and arrival order.
+The tables are the same for every batch split and arrival order.
 """
 
 from __future__ import annotations
@@ -23,7 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions import money
 from spokehouse.schemas import SOURCE_SCHEMAS
-from spokehouse.sources.tables import REPORT_END, REPORT_START, latest_versions
+from spokehouse.sources.tables import REPORT_END, REPORT_START
+from spokehouse.streaming.kept import Copies, KeptTable, KeptTables
+
+ORDER_COLUMNS = ["customer_id", "order_date", "required_date", "store_id", "staff_id"]
+LINE_COLUMNS = SOURCE_SCHEMAS["order_items"].names
+COUNTS = ["orders", "lines", "units", "net"]
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, pattern: str = "*.parquet",
@@ -37,17 +41,6 @@ def read_feed(spark: SparkSession, folder: str, table: str, pattern: str = "*.pa
     return reader.parquet(f"{folder}/{pattern}")
 
 
-def log_stream(stream: DataFrame, log_path: str, checkpoint: str) -> StreamingQuery:
-    """Append every micro-batch to ``log_path`` keyed by its batch id."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(log_path))
-
-    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
 def dedup_stream(stream: DataFrame, key: str, out_path: str, checkpoint: str) -> StreamingQuery:
     """Emit each ``key`` once, as first received, into a Parquet file sink."""
     return (stream.dropDuplicates([key]).writeStream.format("parquet")
@@ -55,39 +48,110 @@ def dedup_stream(stream: DataFrame, key: str, out_path: str, checkpoint: str) ->
             .outputMode("append").trigger(availableNow=True).start())
 
 
-def read_log(spark: SparkSession, log_path: str, table: str) -> DataFrame:
-    schema = T.StructType(SOURCE_SCHEMAS[table].fields + [T.StructField("batch", T.LongType())])
-    return spark.read.schema(schema).parquet(log_path).drop("batch")
+# ------------------------------------------------------------------------- current orders
+
+def received_orders(orders: DataFrame) -> DataFrame:
+    """Order versions in the form in which current orders are kept; rows without id are left out."""
+    return orders.where("order_id IS NOT NULL").select(
+        "order_id", F.struct("recorded_at", *ORDER_COLUMNS).alias("version"), F.array("recorded_at").alias("received"))
+
+
+def latest_orders(orders: DataFrame) -> DataFrame:
+    """One row per order: its latest version and when each version was recorded. The distinct times
+    are gathered first, so that an order sent many times stays small."""
+    times = orders.select("order_id", "version", F.explode_outer("received").alias("at"))
+    return times.groupBy("order_id").agg(F.max("version").alias("version"), F.collect_set("at").alias("received"))
+
+
+ORDERS = KeptTable("orders", T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("version", T.StructType([SOURCE_SCHEMAS["store_orders"][c] for c in ["recorded_at", *ORDER_COLUMNS]])),
+    T.StructField("received", T.ArrayType(T.TimestampNTZType()))]), ("order_id",), latest_orders)
+
+
+def order_stream(stream: DataFrame, tables: KeptTables, checkpoint: str) -> StreamingQuery:
+    """Merge every micro-batch of order versions into the table of current orders."""
 
+    def merge(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        copies = tables.copies(spark, before=number)
+        tables.publish(spark, tables.merge(ORDERS, received_orders(batch), copies, number), number)
 
-def current_orders(order_log: DataFrame) -> DataFrame:
+    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def current_orders(spark: SparkSession, tables: KeptTables) -> DataFrame:
     """One row per order: its latest-recorded version and the number of distinct versions."""
-    latest = latest_versions(order_log)
-    versions = order_log.groupBy("order_id").agg(F.countDistinct("recorded_at").alias("versions"))
-    return latest.join(versions, "order_id").select(
-        "order_id", "customer_id", "order_date", "required_date", "store_id", "staff_id",
-        "recorded_at", "versions")
+    return tables.current(spark, ORDERS).select(
+        "order_id", *[f"version.{c}" for c in ORDER_COLUMNS], "version.recorded_at", F.size("received").cast("long").alias("versions"))
 
 
-def _counted_lines(order_log: DataFrame, line_log: DataFrame) -> DataFrame:
-    orders = latest_versions(order_log).where(
-        (F.col("order_date") >= F.lit(REPORT_START)) & (F.col("order_date") < F.lit(REPORT_END)))
-    lines = line_log.dropDuplicates().drop("recorded_at").withColumn("_line", F.lit(1))
-    return orders.drop("recorded_at").join(lines, "order_id", "left").withColumn("net", money.net())
+# ------------------------------------------------------------------------- running totals
+
+LINES = KeptTable("lines", SOURCE_SCHEMAS["order_items"], ("order_id",), lambda lines: lines.dropDuplicates())
+
 
+def totals_table(*key: str) -> KeptTable:
+    """Totals per key; keys without any order left are dropped."""
+    def add(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(c).cast(t.dataType).alias(c) for c, t in zip(COUNTS, counts)]
+        return rows.groupBy(*key).agg(*sums).where("orders <> 0")
 
-def daily_store_sales(order_log: DataFrame, line_log: DataFrame) -> DataFrame:
-    """Per store and order date with lines: orders, distinct lines and net sales."""
-    joined = _counted_lines(order_log, line_log).where(F.col("_line").isNotNull())
-    return joined.groupBy("store_id", "order_date").agg(
-        F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
-        money.sum_cents(F.col("net")).alias("net_sales"))
+    counts = [T.StructField(c, T.DecimalType(38, 4) if c == "net" else T.LongType()) for c in COUNTS]
+    return KeptTable("totals", T.StructType([SOURCE_SCHEMAS["store_orders"][c] for c in key] + counts), key, add)
+
+
+STAFF_TOTALS = totals_table("staff_id")
+DAILY_TOTALS = totals_table("store_id", "order_date")
+
+
+def contributions(orders: DataFrame, lines: DataFrame, totals: KeptTable, with_lines: bool) -> DataFrame:
+    """What orders of the reported years add to the totals; ``with_lines`` leaves out those without lines."""
+    dated = orders.select("order_id", "version.*").drop("recorded_at").where(
+        (F.col("order_date") >= F.lit(REPORT_START)) & (F.col("order_date") < F.lit(REPORT_END)))
+    sold = lines.groupBy("order_id").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(money.net()).alias("net"))
+    added = dated.join(sold, "order_id", "inner" if with_lines else "left").withColumn("orders", F.lit(1))
+    return added.groupBy(*totals.key).agg(*[
+        F.coalesce(F.sum(c), F.lit(0)).cast(totals.schema[c].dataType).alias(c) for c in COUNTS])
+
+
+def both_feeds(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Order versions and order lines as one stream, each in a column of its own."""
+    return orders.select("order_id", F.struct(*orders.columns).alias("header")).unionByName(
+        lines.select("order_id", F.struct(*LINE_COLUMNS).alias("line")), allowMissingColumns=True)
+
+
+def sales_stream(stream: DataFrame, tables: KeptTables, totals: KeptTable, checkpoint: str,
+                 with_lines: bool = False) -> StreamingQuery:
+    """Keep ``totals`` current with a stream of ``both_feeds``."""
+
+    def merge(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.where("order_id IS NOT NULL").persist()
+        before = tables.copies(spark, before=number)
+        ids, buckets = batch.select("order_id").distinct(), tables.touched(batch, ("order_id",))
+        headers = batch.where("header IS NOT NULL").select("header.*")
+        after = tables.merge(ORDERS, received_orders(headers), before, number)
+        after = tables.merge(LINES, batch.where("line IS NOT NULL").select("line.*"), after, number)
+
+        def added(copies: Copies) -> DataFrame:
+            orders, lines = (tables.read(spark, table, copies, buckets).join(ids, "order_id", "left_semi")
+                             for table in (ORDERS, LINES))
+            return contributions(orders, lines, totals, with_lines)
+
+        taken = added(before).select(*totals.key, *[(-F.col(c)).alias(c) for c in COUNTS])
+        changed = added(after).unionByName(taken)
+        tables.publish(spark, tables.merge(totals, changed, after, number), number)
+        batch.unpersist()
+
+    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
-def staff_running_totals(order_log: DataFrame, line_log: DataFrame) -> DataFrame:
-    """Per staff member of the orders' latest versions: orders, lines, units, net sales."""
-    joined = _counted_lines(order_log, line_log)
-    return joined.groupBy("staff_id").agg(
-        F.countDistinct("order_id").alias("orders"), F.count("_line").alias("lines"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
-        money.sum_cents(F.col("net")).alias("net_sales"))
+def current_totals(spark: SparkSession, tables: KeptTables, totals: KeptTable) -> DataFrame:
+    """The totals after the last finished batch, money rounded half up to cents."""
+    counts = COUNTS[:3] if totals is STAFF_TOTALS else COUNTS[:2]
+    return tables.current(spark, totals).select(
+        *totals.key, *counts, money.round_cents(F.col("net")).alias("net_sales"))

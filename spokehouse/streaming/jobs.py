@@ -8,39 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from spokehouse.session import new_run_folder
 from spokehouse.sources.tables import Source
 from spokehouse.streaming import feeds
-
-
-def run_logged(spark: SparkSession, folder: str, table: str, work: str,
-               pattern: str | None = None) -> DataFrame:
-    """Stream ``table`` from the files ``pattern`` (default ``<table>*.parquet``) of
-    ``folder`` into a batch-keyed log and return the log."""
-    stream = feeds.read_feed(spark, folder, table, pattern or f"{table}*.parquet")
-    query = feeds.log_stream(stream, f"{work}/{table}-log", f"{work}/{table}-checkpoint")
-    query.awaitTermination()
-    return feeds.read_log(spark, f"{work}/{table}-log", table)
+from spokehouse.streaming.kept import KeptTable, KeptTables
 
 
 def order_upsert_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order headers streamed into the current-order table, the latest version winning."""
     work = new_run_folder(spark, "order-upsert")
-    log = run_logged(spark, source_dir, "store_orders", work)
-    return feeds.current_orders(log)
+    tables = KeptTables(f"{work}/tables")
+    stream = feeds.read_feed(spark, source_dir, "store_orders", "store_orders*.parquet")
+    feeds.order_stream(stream, tables, f"{work}/checkpoint").awaitTermination()
+    return feeds.current_orders(spark, tables)
+
+
+def _totals(spark: SparkSession, source_dir: str, totals: KeptTable, with_lines: bool) -> DataFrame:
+    work = new_run_folder(spark, "sales-totals")
+    tables = KeptTables(f"{work}/tables")
+    both = feeds.both_feeds(*[feeds.read_feed(spark, source_dir, table, f"{table}*.parquet")
+                              for table in ("store_orders", "order_items")])
+    feeds.sales_stream(both, tables, totals, f"{work}/checkpoint", with_lines).awaitTermination()
+    return feeds.current_totals(spark, tables, totals)
 
 
 def stream_daily_store_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily net sales per store over streamed order lines joined to streamed orders."""
-    work = new_run_folder(spark, "daily-store-sales")
-    orders = run_logged(spark, source_dir, "store_orders", work)
-    lines = run_logged(spark, source_dir, "order_items", work)
-    return feeds.daily_store_sales(orders, lines)
+    """Daily net sales per store, kept current as orders and their lines stream in."""
+    return _totals(spark, source_dir, feeds.DAILY_TOTALS, with_lines=True)
 
 
 def stream_staff_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Lifetime sales per staff member over streamed order versions and lines."""
-    work = new_run_folder(spark, "staff-running-totals")
-    orders = run_logged(spark, source_dir, "store_orders", work)
-    lines = run_logged(spark, source_dir, "order_items", work)
-    return feeds.staff_running_totals(orders, lines)
+    """Lifetime sales per staff member, kept current as order versions and lines stream in."""
+    return _totals(spark, source_dir, feeds.STAFF_TOTALS, with_lines=False)
 
 
 def stream_gift_usage_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
