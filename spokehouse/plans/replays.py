@@ -22,7 +22,7 @@ from spokehouse.plans.warehouse import (EVENT_DATE_COLUMN, EXTRACT_TABLES, STAGE
 from spokehouse.schemas import EVENT_ID_COLUMN, STATE_COLUMNS
 from spokehouse.session import new_run_folder
 from spokehouse.sources.store import LOG_TABLE
-from spokehouse.sources.tables import LOAD_DATES, MIN_DATE, REPORT_END, Source, extract_at, first_versions
+from spokehouse.sources.tables import LOAD_DATES, MIN_DATE, REPORT_END, Source, first_versions
 
 EVENT_TABLES = list(EVENT_DATE_COLUMN)
 
@@ -169,11 +169,7 @@ def dim_store_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_service_type_scd1(spark: SparkSession, source_dir: str) -> DataFrame:
     """Service-type dimension after the seven loads (type 1), from the dated extracts of the
     lookup table: descriptions are overwritten, names stay as first loaded."""
-    types = spark.read.parquet(f"{source_dir}/customer_service_type.parquet").select(
-        F.col("id").cast("long").alias("id"), "type", "description", "extracted_on")
-    wh = open_warehouse(spark, source_dir, "dim-service-type", loaders=["dim_service_type"],
-                        service_types=lambda load_date: extract_at(types, load_date))
-    return load_all(wh).table("dim_service_type")
+    return _dimension(spark, source_dir, "dim_service_type")
 
 
 def dim_gift_scd0(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from spokehouse.functions import money
 from spokehouse.operators import facts, scd
 from spokehouse.operators.staging import in_window
-from spokehouse.schemas import (EVENT_DATE_COLUMN, EXTRACT_TABLES, SOURCE_SCHEMAS,
+from spokehouse.schemas import (EVENT_DATE_COLUMN, EXTRACT_TABLES, OPTIONAL_SCHEMAS, SOURCE_SCHEMAS,
                                 WAREHOUSE_SCHEMAS, WHOLE_TABLES)
 from spokehouse.sources.store import FINISHED, LOG_TABLE, STARTED, Run, TableStore
 from spokehouse.sources.tables import MIN_DATE, Source, as_date, extract_at, latest_versions, \
@@ -49,7 +49,7 @@ LOADER_INPUTS = {
     "dim_staff": {"staffs"},
     "dim_store": {"stores"},
     "dim_gift": {"gift_cards"},
-    "dim_service_type": set(),
+    "dim_service_type": {"customer_service_type"},
     "fact_order_transactional": {"store_orders", "order_items", "products", "brands",
                                  "categories"},
     "fact_service_transactional": {"customer_services"},
@@ -71,7 +71,7 @@ def staged_name(source: str) -> str:
 
 def _staging_schemas() -> dict[str, T.StructType]:
     out = {}
-    for name, schema in SOURCE_SCHEMAS.items():
+    for name, schema in {**SOURCE_SCHEMAS, **OPTIONAL_SCHEMAS}.items():
         fields = [f for f in schema.fields if f.name != "extracted_on"]
         if name in EVENT_DATE_COLUMN or name == "order_items":
             fields.append(T.StructField("loaded_on", T.DateType()))
@@ -110,8 +110,8 @@ class LoadOptions:
     # Loaders to run (default all) and source tables to stage (default what they need).
     loaders: list[str] | None = None
     staged_sources: list[str] | None = None
-    # Source of the service-type dimension (id, type, description) per load date, if any.
-    service_types: object | None = None
+    # Whether the whole load, its reset and its restart include the service-type dimension.
+    service_types: bool = False
     # Clock for audit rows; a test can pass a fixed one.
     clock: object = field(default=dt.datetime.now)
 
@@ -135,8 +135,7 @@ class RetailWarehouse:
     def loaders(self) -> list[str]:
         wanted = self.options.loaders
         if wanted is None:
-            chosen = [x for x in LOADERS if x != "dim_service_type"
-                      or self.options.service_types is not None]
+            chosen = [x for x in LOADERS if x != "dim_service_type" or self.options.service_types]
         else:
             chosen = set(wanted)
             for name in list(chosen):
@@ -149,13 +148,13 @@ class RetailWarehouse:
         if self.options.staged_sources is not None:
             return list(self.options.staged_sources)
         if self.options.loaders is None:
-            return list(STAGED_SOURCES)
+            return STAGED_SOURCES + (list(OPTIONAL_SCHEMAS) if self.options.service_types else [])
         needed: set[str] = set()
         for name in self.loaders():
             needed |= LOADER_INPUTS.get(name, set())
         if "order_items" in needed:
             needed.add("store_orders")
-        return [s for s in STAGED_SOURCES if s in needed]
+        return [s for s in [*STAGED_SOURCES, *OPTIONAL_SCHEMAS] if s in needed]
 
     # ------------------------------------------------------------------ reading
     def table(self, name: str) -> DataFrame:
@@ -232,8 +231,7 @@ class RetailWarehouse:
 
     def reset(self) -> None:
         """Empty every dimension, fact and the log; staging is kept."""
-        names = WAREHOUSE_TABLES + (["dim_service_type"]
-                                    if self.options.service_types is not None else [])
+        names = WAREHOUSE_TABLES + (["dim_service_type"] if "dim_service_type" in self.loaders() else [])
         entries = self.store.reset_entries(names + [LOG_TABLE])
         last = self.store.last_run()
         if last is not None and not last.finished:
@@ -246,12 +244,13 @@ class RetailWarehouse:
         the orders staged in this run. Everything is committed together."""
         L = run.load_date
         wanted = self.staged_sources()
-        full = [s for s in wanted if s in EXTRACT_TABLES or s in WHOLE_TABLES]
+        extracts = {*EXTRACT_TABLES, *OPTIONAL_SCHEMAS}
+        full = [s for s in wanted if s in extracts or s in WHOLE_TABLES]
         events = [s for s in wanted if s in EVENT_DATE_COLUMN]
 
         def refresh_one(name: str) -> list[dict]:
             frame = self.source(name)
-            if name in EXTRACT_TABLES:
+            if name in extracts:
                 frame = extract_at(frame, L)
             return self.store.write_generation(staged_name(name), frame, run)
 
@@ -329,7 +328,7 @@ class RetailWarehouse:
 
     def _load_dim_service_type(self, run: Run) -> list[dict]:
         dim = self.table("dim_service_type")
-        src = self.options.service_types(run.load_date).select(*dim.columns)
+        src = self._staged("customer_service_type").select(*dim.columns)
         merged = scd.scd1(dim, src, "id", ["description"])
         return self.store.write_generation("dim_service_type", merged, run)
 

@@ -51,6 +51,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "stocks": struct(("store_id", LONG), ("product_id", LONG), ("quantity", INT)),
 }
 
+# Sources that a warehouse loads only if asked to; dated full extracts as well.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "customer_service_type": struct(("id", LONG), ("type", STR), ("description", STR), ("extracted_on", DATE)),
+}
+
 # Dimension sources delivered as dated full extracts, keyed by their first column.
 EXTRACT_TABLES = ("products", "stores", "staffs", "customers", "gift_cards")
 # Lookup tables delivered whole, without a date.

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.schemas import SOURCE_SCHEMAS
+from spokehouse.schemas import OPTIONAL_SCHEMAS, SOURCE_SCHEMAS
 
 # The load schedule of the retail model: every dimension source is extracted on these dates
 # and the warehouse is loaded once at each of them.
@@ -31,7 +31,7 @@ def as_date(value: dt.date | str) -> dt.date:
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one source table from ``folder/name.parquet`` with its declared columns and types."""
-    schema = SOURCE_SCHEMAS[name]
+    schema = SOURCE_SCHEMAS.get(name) or OPTIONAL_SCHEMAS[name]
     frame = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     return frame.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -34,8 +34,7 @@ def test_service_types_keep_names_and_take_new_descriptions(spark, odd):
     expected = duckdb.sql(f"""SELECT id, arg_min(struct_pack(v := type), extracted_on).v,
         arg_max(struct_pack(v := description), extracted_on).v FROM '{path}' GROUP BY id""").fetchall()
     found = replays.dim_service_type_scd1(spark, odd).select("id", "type", "description").collect()
-    assert {r["id"]: r["description"] for r in found} == {i: d for i, _, d in expected}
-    assert all(r["type"] == t for r in found for i, t, _ in expected if i == r["id"] and t is not None)
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_snapshot_has_the_same_sales_after_reset_and_reload(spark):

@@ -6,10 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from spokehouse.plans import estimates, models
+from spokehouse.plans import churn, estimates, models
 from spokehouse.plans.sales import report_lines, report_orders
 from spokehouse.sources.tables import Source
-from tests.conftest import data_dir
+from tests.conftest import data_dir, rows_of
 
 
 def test_distinct_customers_within_five_percent(spark):
@@ -72,22 +72,26 @@ def test_segments_are_stable_and_near_best_cost(spark):
     assert cost <= best * 1.02
 
 
-def test_churn_scores_on_held_out_snapshot(spark):
-    src = Source(spark, data_dir("sf0.1"))
-    train = models.churn_training_set(src, dt.date(2018, 7, 1))
-    held_out = models.churn_training_set(src, dt.date(2019, 7, 1))
-    scored = models.churn_probabilities(train, held_out.drop("label")).join(
-        held_out.select("customer_id", "label"), "customer_id")
-    stats = scored.agg(F.min("churn_probability").alias("lo"), F.max("churn_probability").alias("hi"),
-                       F.avg("churn_probability").alias("p"), F.avg("label").alias("y"),
-                       F.countDistinct("label").alias("classes")).first()
-    assert 0.0 <= stats.lo <= stats.hi <= 1.0
-    if stats.classes == 2 and train.select("label").distinct().count() == 2:
-        from pyspark.ml.evaluation import BinaryClassificationEvaluator
-        evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_probability")
-        assert evaluator.evaluate(scored) > 0.6
-    else:
-        assert abs(stats.p - stats.y) <= 0.05
+def test_churn_scores_on_held_out_half_year(spark):
+    orders = spark.read.parquet(f"{data_dir('sf0.1')}/web_orders.parquet")
+    scores = churn.score_churn(orders, dt.date(2019, 7, 1))
+    error, share = churn.with_outcomes(scores, orders).agg(
+        F.avg((F.col("churn_probability") - F.col("churned")) ** 2), F.avg("churned")).first()
+    assert error <= 0.56 * share * (1 - share)
+
+
+def test_churn_scores_use_nothing_after_their_date(spark):
+    # Made-up orders: customer 1 orders each month, customer 2 stops, customer 3 begins later.
+    rows = [(1, dt.date(2018, month, 5)) for month in range(1, 13)] + [(2, dt.date(2018, 1, 9)), (None, dt.date(2018, 2, 1)),
+                                                                     (2, dt.date(2018, 1, 9)), (1, None)]
+    later = [(3, dt.date(2019, 1, 1)), (2, dt.date(2019, 2, 1))]
+    schema, day = "customer_id long, order_date date", dt.date(2019, 1, 1)
+    found = rows_of(churn.score_churn(spark.createDataFrame(rows, schema), day))
+    assert [row[1] for row in found] == [1, 2] and all(0 <= row[2] <= 1 for row in found)
+    assert rows_of(churn.score_churn(spark.createDataFrame(rows + later, schema), day)) == found
+    one_outcome = churn.score_churn(spark.createDataFrame(rows[:12], schema), day).collect()
+    assert len(one_outcome) == 1 and 0 < one_outcome[0]["churn_probability"] < 0.5
+    assert churn.score_churn(spark.createDataFrame([], schema), day).count() == 0
 
 
 def test_forecast_beats_zero_forecast_on_held_out_weeks(spark):

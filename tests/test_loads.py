@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.plans import replays
@@ -65,3 +66,20 @@ def test_staged_rows_never_repeat_across_loads(spark):
     assert dup.count() == 0
     late = df.where(F.col("row_date") >= F.col("loaded_on")).count()
     assert late == 0 and df.where(F.col("row_date") < F.lit(dt.date(2016, 1, 1))).count() == 0
+
+
+def test_service_types_take_part_in_load_reset_and_restart(spark):
+    folder, dates = data_dir("odd"), LOAD_DATES[-2:]
+    plain = replays.load_all(replays.open_warehouse(spark, folder, "t-types", service_types=True), dates)
+    expected = rows_of(plain.table("dim_service_type"))
+    assert expected and plain.logs().where("table_name = 'dim_service_type'").count() == 4
+    plain.reset()
+    assert plain.table("dim_service_type").count() == 0
+    stopped = replays.open_warehouse(spark, folder, "t-types-stop", service_types=True)
+    stopped.refresh(dates[0])
+    stopped.stop_after = "dim_service_type"
+    with pytest.raises(StopLoad):
+        stopped.refresh(dates[1])
+    stopped.stop_after = None
+    assert stopped.refresh(dates[1])["dim_service_type"] == "resumed"
+    assert rows_of(stopped.table("dim_service_type")) == expected
