@@ -19,7 +19,8 @@ from spokehouse.session import new_run_folder
 
 CELLS = 256
 CHUNK_ROWS = 4096
-QUERY_ROWS = 512
+BLOCK_QUERIES = 8192  # that meet a chunk of cells together, so that the cells are copied rarely
+QUERY_ROWS = 512  # of them, scored at a time
 FIRST_READ = 4  # times k: exact vectors read per query before the bounds are tightened
 
 
@@ -57,7 +58,9 @@ def write_cells(stored: DataFrame, low: list[int], step: list[int], folder: str)
             for at in range(0, batch.num_rows, CHUNK_ROWS):
                 part = batch.slice(at, CHUNK_ROWS)
                 values = np.array(part["vector"].flatten()).reshape(part.num_rows, -1)
-                cells = ((values - np.array(low)) // np.array(step)).astype(np.uint8)
+                # Unsigned differences are right even where the range leaves 64 bits.
+                above = values.view(np.uint64) - np.array(low, np.int64).view(np.uint64)
+                cells = (above // np.array(step, np.uint64)).astype(np.uint8)
                 ids = np.array(part["first_id"], "<i8")
                 yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()]), pa.array([cells.tobytes()])],
                                                  names=["ids", "cells"])
@@ -65,43 +68,56 @@ def write_cells(stored: DataFrame, low: list[int], step: list[int], folder: str)
     stored.select("first_id", "vector").mapInArrow(run, "ids binary, cells binary").write.parquet(folder)
 
 
+def score_bounds(wanted: np.ndarray, floor: np.ndarray, ceiling: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the most that each query can score with vectors between ``floor`` and ``ceiling``,
+    within 64 bits. Bounds too large for exact doubles are widened by more than their rounding error."""
+    up, down = np.maximum(wanted, 0), np.minimum(wanted, 0)
+    least = up @ floor.T + down @ ceiling.T
+    most = up @ ceiling.T + down @ floor.T
+    farthest = np.maximum(np.abs(floor), np.abs(ceiling))
+    if np.abs(wanted).max(initial=0) * farthest.max(initial=0) * wanted.shape[1] >= 2.0 ** 52:
+        error = np.abs(wanted) @ farthest.T * 2.0 ** -40
+        least, most = least - error, most + error
+    return np.clip(least, -2.0 ** 63, 2.0 ** 63), np.clip(most, -2.0 ** 63, 2.0 ** 63)
+
+
 def scan_cells(cells: DataFrame, queries: DataFrame, low: list[int], step: list[int], keep: int) -> DataFrame:
-    """Candidates (query, id, least, most) with bounds of their scores, from all cells.
+    """Candidates (query, id, most) with the most that each can score, from all cells.
 
     Each block of queries meets each chunk of cells once. A vector is left out only if ``keep``
     others of its chunk are sure to score higher.
     """
-    names = ["query", "first_id", "least", "most"]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], "<i8")
                 codes = np.frombuffer(row["cells"], np.uint8).reshape(len(ids), -1)
-                floor = codes * np.array(step, np.float64) + np.array(low)
-                ceiling = floor + np.array(step) - 1
-                wanted = np.frombuffer(row["vectors"], "<i8").reshape(-1, codes.shape[1]).astype(np.float64)
-                up, down = np.maximum(wanted, 0), np.minimum(wanted, 0)
-                least = up @ floor.T + down @ ceiling.T
-                most = up @ ceiling.T + down @ floor.T
-                sure = np.partition(least, -keep, 1)[:, -keep] if len(ids) > keep else least.min(1)
-                query, found = np.nonzero(most >= sure[:, None])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(row["queries"], "<i8")[query]), pa.array(ids[found]),
-                     pa.array(least[query, found].astype(np.int64)), pa.array(most[query, found].astype(np.int64))],
-                    names=names)
+                floor = codes * np.array(step, np.float64) + np.array(low, np.float64)
+                ceiling = floor + np.array(step, np.float64) - 1
+                asked = np.frombuffer(row["queries"], "<i8")
+                vectors = np.frombuffer(row["vectors"], "<i8").reshape(-1, codes.shape[1])
+                for at in range(0, len(asked), QUERY_ROWS):
+                    least, most = score_bounds(vectors[at:at + QUERY_ROWS].astype(np.float64), floor, ceiling)
+                    sure = np.partition(least, -keep, 1)[:, -keep] if len(ids) > keep else least.min(1)
+                    query, found = np.nonzero(most >= sure[:, None])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(asked[at + query]), pa.array(ids[found]), pa.array(most[query, found])],
+                        names=["query", "first_id", "most"])
 
     blocks = queries.count()
     met = cells.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return met.join(queries, "block").mapInArrow(run, "query long, first_id long, least long, most long")
+    return met.join(queries, "block").mapInArrow(run, "query long, first_id long, most double")
 
 
 def exact_scores(pairs: DataFrame, stored: DataFrame) -> DataFrame:
-    """Read the exact vectors of candidate pairs and compute their inner products."""
+    """Read the exact vectors of candidate pairs and compute their inner products. Where a term or a
+    sum leaves 64 bits, the product in doubles counts, held within 64 bits."""
     there = stored.select("first_id", "vector", "ids")
     here = stored.select(F.col("first_id").alias("query"), F.col("vector").alias("_wanted"))
-    product = F.aggregate(F.zip_with("vector", "_wanted", lambda a, b: a * b), F.lit(0).cast("long"),
+    exact = F.aggregate(F.zip_with("vector", "_wanted", F.try_multiply), F.lit(0).cast("long"), F.try_add)
+    rounded = F.aggregate(F.zip_with("vector", "_wanted", lambda a, b: a.cast("double") * b), F.lit(0.0),
                           lambda total, x: total + x)
+    product = F.coalesce(exact, F.floor(rounded))
     return pairs.select("query", "first_id").join(there, "first_id").join(here, "query").select(
         "query", "ids", product.alias("score"))
 
@@ -113,7 +129,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     query_id, rank, vec_id and score; ties go to the smaller vec_id, and a query with fewer
     than ``k`` others gets them all. Rows without an id or with an unusable vector take no part,
     repeated ids count as separate rows but never match themselves, and vectors are compared
-    only with vectors of the same length.
+    only with vectors of the same length. Components and scores beyond 64 bits count as the
+    largest or smallest 64-bit number.
     """
     spark = vectors.sparkSession
     folder = new_run_folder(spark, "vectors")
@@ -148,8 +165,8 @@ def _top_of_size(rows: DataFrame, folder: str, size: int, k: int) -> DataFrame:
 
     def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, QUERY_ROWS):
-                part = batch.slice(at, QUERY_ROWS)
+            for at in range(0, batch.num_rows, BLOCK_QUERIES):
+                part = batch.slice(at, BLOCK_QUERIES)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([np.array(part["first_id"], "<i8").tobytes()]),
                      pa.array([np.array(part["vector"].flatten(), "<i8").tobytes()])], names=["queries", "vectors"])

@@ -45,6 +45,18 @@ def test_top_matches_are_exact(spark):
     assert sorted((r["query_id"], r["rank"], r["vec_id"], r["score"]) for r in found) == plain_matches(rows, 5)
 
 
+def test_scores_beyond_64_bits_count_as_the_last_64_bit_number(spark):
+    rows = [(n, [n / 50, 1 - n / 50], None) for n in range(1, 40)] + [(50, [1e20, 0.5], None), (60, [-1e20, 0.5], None),
+                                                                     (70, [3e12, 0.0], None)]
+    found = top_matches(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 10 == 0).collect()
+    most = 2 ** 63 - 1
+    scores = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found}
+    assert [scores[50, rank] for rank in range(1, 6)] == [(n, most) for n in range(1, 6)]
+    assert scores[10, 1] == (50, most)
+    assert scores[10, 2] == (70, 51 * int(np.float32(3e12)) * 256)
+    assert scores[60, 1] == (1, -2 ** 63)  # all products are as small as can be
+
+
 @pytest.mark.parametrize("rows", [[], [(10, [0.5, 0.5], None)], [(1, [0.5, 0.5], None), (3, [0.5, 0.1], None)]])
 def test_top_matches_without_partners_or_queries(spark, rows):
     assert top_matches(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 10 == 0).count() == 0
