@@ -81,7 +81,11 @@ def sql_rows(folder: str, sql: str, columns):
     names = rel.columns
     got = rel.fetchall()
     idx = [names.index(c) for c in columns]
-    return sorted((tuple(_norm(r[i]) for i in idx) for r in got), key=_key)
+    return sorted_rows([r[i] for i in idx] for r in got)
+
+
+def sorted_rows(rows):
+    return sorted((tuple(map(_norm, row)) for row in rows), key=_key)
 
 
 def assert_same(spark_rows, sql_rows_, float_tol=1e-6):
