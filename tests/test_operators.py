@@ -142,6 +142,16 @@ def test_periodic_snapshot_fills_quiet_days_with_zero(spark):
                                    {"units": F.sum("quantity")}, {"units": F.lit(0)}).count() == 0
 
 
+def test_periodic_snapshot_names_months_and_uses_all_cores(spark):
+    levels = spark.range(12_000).select(F.lit(1).alias("store_id"), F.col("id").alias("product_code"))
+    flows = spark.createDataFrame([(1, 5, dt.date(2019, 2, 1), 4)], "store_id int, product_code long, date date, quantity int")
+    snap = facts.periodic_snapshot(levels, flows, ["store_id", "product_code"], dt.date(2019, 1, 15), dt.date(2019, 2, 20),
+                                   {"units": F.sum("quantity")}, {"units": F.lit(0)}, month_col="month")
+    assert snap.where("month = date_format(date, 'yyyy-MM')").count() == 12_000 * 36
+    assert [tuple(r) for r in snap.where("units > 0").select("product_code", "month", "units").collect()] == [(5, "2019-02", 4)]
+    assert snap.select(F.spark_partition_id()).distinct().count() == 4
+
+
 @pytest.mark.parametrize("day,expected", [
     ("2016-01-01", "1394/10/11"), ("2016-03-19", "1394/12/29"), ("2016-03-20", "1395/01/01"),
     ("2016-09-21", "1395/06/31"), ("2016-09-22", "1395/07/01"), ("2017-03-20", "1395/12/30")])
