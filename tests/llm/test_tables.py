@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spokehouse.llm.bpe import WordTable
 from spokehouse.llm.jobs import document_shards
 from spokehouse.llm.packing import OpenBins, pack_documents, piece_places
 from spokehouse.llm.sharding import longest_first, shard_documents
@@ -170,3 +171,8 @@ def test_hash_index_grows():
         index.add(part)
     assert (index.find(np.unique(keys)) == np.arange(len(np.unique(keys)))).all()
     assert (index.find(np.unique(keys) + np.uint64(1)) == -1).all()
+
+
+def test_word_table_starts_small():
+    index = WordTable(None, r"\S+").index
+    assert index.keys.nbytes + index.numbers.nbytes < 4 << 20
