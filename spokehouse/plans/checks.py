@@ -163,6 +163,15 @@ def _blank_as_null(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
+def matched_rows(a: DataFrame, b: DataFrame) -> DataFrame:
+    """For each distinct row, ``n``: how many of its copies in ``a`` have one in ``b``, NULL equal to NULL.
+
+    Both tables are counted in one grouping, so that each row is shuffled once.
+    """
+    both = a.withColumn("_a", F.lit(1)).unionByName(b.withColumn("_a", F.lit(0)))
+    return both.groupBy(*a.columns).agg(F.least(F.sum("_a"), F.sum(1 - F.col("_a"))).alias("n")).select("n")
+
+
 def csv_seed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Round trip of every source table through headerless seed CSV files: rows read back,
     rows equal to a source row (one to one), and malformed lines."""
@@ -183,12 +192,8 @@ def csv_seed_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
         schema = SOURCE_SCHEMAS[table]
         typed = spark.read.parquet(f"{folder}/typed/{table}")
         good = typed.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
-        names = schema.fieldNames()
-        a = _blank_as_null(good).groupBy(*names).agg(F.count(F.lit(1)).alias("_a"))
-        b = _blank_as_null(src(table)).groupBy(*names).agg(F.count(F.lit(1)).alias("_b"))
-        cond = reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in names])
-        equal = a.join(b, cond).select(F.lit(0).alias("r"), F.lit(0).alias("j"),
-                                       F.least("_a", "_b").alias("e"))
+        equal = matched_rows(_blank_as_null(good), _blank_as_null(src(table))).select(
+            F.lit(0).alias("r"), F.lit(0).alias("j"), F.col("n").alias("e"))
         counts = typed.select(F.lit(1).alias("r"),
                               F.col("_corrupt_record").isNotNull().cast("int").alias("j"),
                               F.lit(0).alias("e"))

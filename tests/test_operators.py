@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.calendar import persian_columns
 from spokehouse.operators import facts, graph, integrity, scd
 from spokehouse.operators.keys import assign_keys
+from spokehouse.plans import checks
 from spokehouse.schemas import WAREHOUSE_SCHEMAS
 
 D1, D2, D3 = dt.date(2016, 1, 1), dt.date(2016, 1, 2), dt.date(2016, 1, 3)
@@ -232,3 +233,12 @@ def test_delete_along_keys_that_form_a_loop_ends(spark):
                                        [("people", "boss", "people", "id", True), ("other", "boss", "people", "id", False)],
                                        "people", spark.createDataFrame([(1,)], "id long"))
     assert {row["id"] for row in removed["people"].collect()} == {1, 2, 3} and blocking.count() == 0
+
+
+def test_equal_rows_are_matched_with_one_shuffle(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x"), (3, "y")], "k long, v string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (2, "x"), (3, None)], "k long, v string")
+    found = checks.matched_rows(a, b)
+    assert sorted(row["n"] for row in found.collect()) == [0, 0, 1, 1]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
