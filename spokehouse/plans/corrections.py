@@ -123,14 +123,15 @@ def _order_fact(wh: RetailWarehouse, run: Run, orders: DataFrame, lines: DataFra
 def _snapshot(wh: RetailWarehouse, run: Run, orders: DataFrame, lines: DataFrame, months: list[str]) -> list[dict]:
     """The sales of every day in the months, counted again; stock levels and product codes stay."""
     products = wh.table("dim_product").select("product_code", F.col("product_src_id").alias("product_id"))
-    sold = orders.select("order_id", "store_id", F.col("order_date").alias("date")).join(
+    sold = orders.select("order_id", "store_id", F.col("order_date").alias("day")).join(
         lines, "order_id").withColumn("_net", money.net())
-    daily = sold.groupBy("store_id", "product_id", "date").agg(
-        F.sum("quantity").cast("long").alias("count_now"), money.round_cents(F.sum("_net")).alias("income_now"))
+    daily = sold.groupBy("store_id", "product_id", "day").agg(
+        F.sum("quantity").cast("long").alias("sale_count"), money.round_cents(F.sum("_net")).alias("sale_income"))
+    by_month = daily.groupBy("store_id", "product_id", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.map_from_entries(F.collect_list(F.struct("day", F.struct("sale_count", "sale_income")))).alias("counted"))
     stored = wh.store.read("fact_product_daily").where(F.col("month").isin(months)).drop("batch")
-    counted = stored.join(products, "product_code", "left").join(daily, ["store_id", "product_id", "date"], "left")
-    counted = counted.withColumn("sale_count", F.coalesce("count_now", F.lit(0))).withColumn(
-        "sale_income", F.coalesce("income_now", F.lit(0)))
+    counted = stored.join(products, "product_code", "left").join(by_month, ["store_id", "product_id", "month"], "left")
+    counted = counted.withColumn("by_day", F.map_filter("counted", lambda day, _: day.between(F.col("date"), F.col("until"))))
     return wh.store.replace_months("fact_product_daily", counted, months, run)
 
 

@@ -39,6 +39,14 @@ def test_restart_and_rerun_match_an_uninterrupted_load(spark):
     assert _contents(plain) == expected
 
 
+def test_daily_snapshot_is_stored_by_month(spark):
+    wh = replays.open_warehouse(spark, data_dir("sf0.001"), "t-folded", loaders=["fact_product_daily"])
+    wh.refresh(LAST)
+    stocks = wh.table("staging_stocks").count()
+    assert stocks and wh.table("fact_product_daily").count() == stocks * 1461
+    assert wh.store.read("fact_product_daily").count() == stocks * 48
+
+
 def test_reset_keeps_staging_and_rebuilds_facts(spark):
     folder = data_dir("sf0.001")
     wh = replays.load_all(replays.open_warehouse(spark, folder, "t-reset"))

@@ -153,6 +153,21 @@ def test_periodic_snapshot_names_months_and_uses_all_cores(spark):
     assert snap.select(F.spark_partition_id()).distinct().count() == 4
 
 
+def test_folded_snapshot_keeps_months_and_gives_the_same_days(spark):
+    levels = spark.createDataFrame([(1, 1, 5), (1, None, 7), (1, None, 7)], "store_id long, product_code long, stock int")
+    flows = spark.createDataFrame([(1, 1, dt.date(2019, 2, 1), 4), (1, 1, dt.date(2019, 1, 2), 9)],
+                                  "store_id long, product_code long, date date, quantity int")
+    args = (levels, flows, ["store_id", "product_code"], dt.date(2019, 1, 15), dt.date(2019, 2, 20),
+            {"units": F.sum("quantity")}, {"units": F.lit(0)})
+    folded = facts.periodic_snapshot(*args, month_col="month", folded=True)
+    assert folded.count() == 3 * 2
+    days = facts.unfold_days(folded, {"units": F.lit(0)})
+    daily = facts.periodic_snapshot(*args, month_col="month")
+    assert days.count() == 3 * 36 and days.select(daily.columns).exceptAll(daily).count() == 0
+    none = facts.periodic_snapshot(*args[:3], args[3], args[3], *args[5:], folded=True)
+    assert facts.unfold_days(none, {"units": F.lit(0)}).count() == 0
+
+
 @pytest.mark.parametrize("day,expected", [
     ("2016-01-01", "1394/10/11"), ("2016-03-19", "1394/12/29"), ("2016-03-20", "1395/01/01"),
     ("2016-09-21", "1395/06/31"), ("2016-09-22", "1395/07/01"), ("2017-03-20", "1395/12/30")])
