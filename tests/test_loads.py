@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spokehouse.plans import replays
 from spokehouse.plans.warehouse import WAREHOUSE_TABLES, StopLoad
+from spokehouse.session import new_run_folder
+from spokehouse.sources.store import TableStore
 from spokehouse.sources.tables import LOAD_DATES
 from tests.conftest import data_dir, rows_of
 
@@ -91,3 +94,18 @@ def test_service_types_take_part_in_load_reset_and_restart(spark):
     stopped.stop_after = None
     assert stopped.refresh(dates[1])["dim_service_type"] == "resumed"
     assert rows_of(stopped.table("dim_service_type")) == expected
+
+
+def test_batches_record_their_last_dates_as_they_are_written(spark):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("day", T.DateType())])
+    root = new_run_folder(spark, "t-batches")
+    for parts in ({}, {"visits": ("month",)}):
+        store = TableStore(spark, f"{root}/{len(parts)}", {"visits": schema}, parts, {"visits": "day"})
+        for days in (["2019-02-03", "2019-01-05", None], [], ["2019-03-01"], [None]):
+            run, opening = store.begin_run(LAST)
+            rows = spark.createDataFrame([(1, d and dt.date.fromisoformat(d)) for d in days], schema)
+            store.commit([*opening, *store.write_batch("visits", rows.withColumn("month", F.date_format("day", "yyyy-MM")), run)])
+        for known in (store, TableStore(spark, store.root, {"visits": schema}, parts, {"visits": "day"})):
+            assert known.last_date("visits") == dt.date(2019, 3, 1)
+            assert [known.batches_since("visits", dt.date(2019, *day)) for day in ((2, 3), (2, 4), (3, 2))] == [[1, 3], [3], []]
+        assert store.read("visits").count() == 5
