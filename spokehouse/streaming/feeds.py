stream_daily_store_sales: leave memory to the sums, and compute changes once

Symptom: The stream spilled, because each batch was kept in the memory that its joins and sums need. What it changed in the totals was computed twice, with joins against an empty past at the start.
Evidence: Spark's event log for 2.1 million order rows and 4.3 million lines, 4 cores and a heap of 1.4 GB: 2,760 MB spilled (474 MB on disk), 677 MB shuffled, at most 430 MB of memory in a task. With 0.9 GB the query ran out of memory.
Fix: A batch is kept on disk. Where nothing was stored before, nothing is picked out or taken back. The changed totals, one row per key, are kept for the merge, which reads them twice.
Effect: at 1 GB of input CPU 1287 -> 771 s, shuffle 7.05 -> 4.91 GB, spill 0.68 -> 0.00 GB, read 59.96 -> 11.11 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 1212 -> 575 MB; at 6 GB of input CPU 6099 -> 3372 s, shuffle 43.20 -> 31.13 GB, spill 11.72 -> 0.00 GB, read 233.93 -> 66.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1212 -> 805 MB; with hot keys, at 1 GB of input CPU 1044 -> 691 s, shuffle 7.01 -> 4.74 GB, spill 0.83 -> 0.00 GB, read 66.01 -> 11.19 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1246 -> 575 MB.

@@ -15,6 +15,7 @@ The tables are the same for every batch split and arrival order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,21 +130,28 @@ def sales_stream(stream: DataFrame, tables: KeptTables, totals: KeptTable, check
 
     def merge(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        batch = batch.where("order_id IS NOT NULL").persist()
+        # On disk, so that it takes no memory from the joins and sums that read it.
+        batch = batch.where("order_id IS NOT NULL").persist(StorageLevel.DISK_ONLY)
         before = tables.copies(spark, before=number)
         ids, buckets = batch.select("order_id").distinct(), tables.touched(batch, ("order_id",))
         headers = batch.where("header IS NOT NULL").select("header.*")
         after = tables.merge(ORDERS, received_orders(headers), before, number)
         after = tables.merge(LINES, batch.where("line IS NOT NULL").select("line.*"), after, number)
+        # Buckets that were empty before now hold this batch alone: there is nothing to pick out or to take back.
+        held = any((table.name, bucket) in before for table in (ORDERS, LINES) for bucket in buckets)
 
         def added(copies: Copies) -> DataFrame:
-            orders, lines = (tables.read(spark, table, copies, buckets).join(ids, "order_id", "left_semi")
-                             for table in (ORDERS, LINES))
+            orders, lines = (tables.read(spark, table, copies, buckets) for table in (ORDERS, LINES))
+            if held:
+                orders, lines = (rows.join(ids, "order_id", "left_semi") for rows in (orders, lines))
             return contributions(orders, lines, totals, with_lines)
 
-        taken = added(before).select(*totals.key, *[(-F.col(c)).alias(c) for c in COUNTS])
-        changed = added(after).unionByName(taken)
+        changed = added(after)
+        if held:
+            changed = changed.unionByName(added(before).select(*totals.key, *[(-F.col(c)).alias(c) for c in COUNTS]))
+        changed.persist()  # one row per key of the totals; the merge reads it twice
         tables.publish(spark, tables.merge(totals, changed, after, number), number)
+        changed.unpersist()
         batch.unpersist()
 
     return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

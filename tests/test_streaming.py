@@ -75,6 +75,20 @@ def test_totals_follow_an_order_that_moves_to_other_staff(spark):
     assert _arrive(spark, root, tables, 4, [(1, 7, 3), (2, 8, 2)]) == [(8, 2, 2, 3, 27.0)]  # a late version changes nothing
 
 
+def test_a_batch_takes_no_memory_while_it_is_merged(spark):
+    held = []
+
+    class Watched(KeptTables):
+        def merge(self, table, *rest):
+            if table is feeds.LINES:
+                held.extend((kept.memSize(), kept.diskSize()) for kept in spark.sparkContext._jsc.sc().getRDDStorageInfo())
+            return super().merge(table, *rest)
+
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    assert _arrive(spark, root, Watched(f"{root}/tables", buckets=3), 1, [(1, 7, 1)], [(1, 1, 2)]) == [(7, 1, 1, 2, 18.0)]
+    assert any(memory == 0 < disk for memory, disk in held)
+
+
 def test_card_use_dedup_keeps_each_id_once(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     _split(spark, "gift_card_usages", 3, f"{root}/uses")
